@@ -13,14 +13,16 @@ def clean_address(col: Column | str) -> Column:
 
     Leading zeros survive because the value stays text.  Several addressees in
     one field fuse into one digit string."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), "[^0-9]", "")
+    if isinstance(col, str):
+        return F.expr(f"regexp_replace(coalesce(CAST(`{col}` AS STRING), ''), '[^0-9]', '')")
+    return F.regexp_replace(F.coalesce(col.cast("string"), F.lit("")), "[^0-9]", "")
 
 
 def deleted_flag(col: Column | str) -> Column:
     """True exactly when the trimmed text is 'true' in any case; NULL gives false."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.lower(F.trim(c.cast("string"))) == F.lit("true"), F.lit(False))
+    if isinstance(col, str):
+        return F.expr(f"coalesce(lower(trim(CAST(`{col}` AS STRING))) = 'true', false)")
+    return F.coalesce(F.lower(F.trim(col.cast("string"))) == F.lit("true"), F.lit(False))
 
 
 def null_tokens_to_null(col: Column | str, tokens=NA_TOKENS) -> Column:

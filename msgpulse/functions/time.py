@@ -14,11 +14,25 @@ from pyspark.sql import functions as F
 from msgpulse.schemas import TIME_PATTERNS
 
 
+def parse_time_sql(col: str, patterns=TIME_PATTERNS) -> str:
+    """SQL text of ``parse_time`` for a named column."""
+    quoted = "`" + col.replace("`", "``") + "`"
+    literals = ["'" + p.replace("\\", "\\\\").replace("'", "\\'") + "'" for p in patterns]
+    tries = ", ".join(f"try_to_timestamp(CAST({quoted} AS STRING), {lit})" for lit in literals)
+    return f"coalesce({tries})"
+
+
 def parse_time(col: Column | str, patterns=TIME_PATTERNS) -> Column:
     """Parse export time text; anything unreadable (junk, impossible dates,
-    empty text, NULL) becomes NULL instead of raising."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in patterns])
+    empty text, NULL) becomes NULL instead of raising.
+
+    Accepted: 'yyyy-MM-dd HH:mm:ss' with an optional fraction of up to six
+    digits (UTC); the same with 'T' and an offset ('Z' or +hh:mm), converted
+    to UTC; 'M/d/yyyy H:mm:ss' (UTC).  Parsing is strict, so impossible dates
+    such as February 30 give NULL."""
+    if isinstance(col, str):
+        return F.expr(parse_time_sql(col, patterns))
+    return F.coalesce(*[F.try_to_timestamp(col, F.lit(p)) for p in patterns])
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

@@ -24,7 +24,7 @@ def clean_messages(raw: DataFrame) -> DataFrame:
         if c == "id":
             out.append(F.col(c).cast("long").alias(c))
         elif c in MESSAGE_TIME_COLUMNS:
-            out.append(parse_time(F.col(c).cast("string")).alias(c))
+            out.append(parse_time(c).alias(c))
         elif c in ADDRESS_COLUMNS:
             out.append(clean_address(c).alias(c))
         elif c == "is_deleted":
@@ -41,7 +41,7 @@ def clean_statuses(raw: DataFrame) -> DataFrame:
         if c in ("id", "message_id", "number_id"):
             out.append(F.col(c).cast("long").alias(c))
         elif c in STATUS_TIME_COLUMNS:
-            out.append(parse_time(F.col(c).cast("string")).alias(c))
+            out.append(parse_time(c).alias(c))
         else:
             out.append(F.col(c).cast("string").alias(c))
     return raw.select(*out)
@@ -60,5 +60,5 @@ def unparsable_time_values(raw: DataFrame, table_name: str, time_columns) -> Dat
                .select("id", "e.column_name", "e.raw_value")
                .where(F.col("raw_value").isNotNull()
                       & (F.trim(F.col("raw_value")) != F.lit(""))
-                      & parse_time(F.col("raw_value")).isNull())
+                      & parse_time("raw_value").isNull())
                .select(F.lit(table_name).alias("table_name"), "id", "column_name", "raw_value"))

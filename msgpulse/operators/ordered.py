@@ -75,7 +75,12 @@ def ordered_scan(
 
     # Per-bucket summary: row count, last row, last marked row.
     aggs = [F.count(F.lit(1)).alias("_n")]
-    if carry:
+    # Carrying only the leading order key needs no struct: the last row's key
+    # is the bucket maximum, which a hash aggregate computes.
+    plain_carry = carry == order[:1]
+    if plain_carry:
+        aggs.append(F.struct(F.max(order[0]).alias("c0")).alias("_last"))
+    elif carry:
         aggs.append(F.max(carry_struct).alias("_last"))
     if marker is not None:
         aggs.append(F.max(F.when(marker, mark_struct)).alias("_mlast"))
