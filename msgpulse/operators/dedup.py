@@ -24,42 +24,48 @@ from msgpulse.schemas import STAGING_MESSAGE_COLUMNS
 CONTENT_ORDER = ("inserted_at", "id", "uuid")
 
 
-def _content_window(key: str = "content"):
+def _content_window(key: str = "content", tiebreak=()):
     return Window.partitionBy(key).orderBy(
-        F.col("inserted_at").asc_nulls_last(), F.col("id").asc(), F.col("uuid").asc())
+        F.col("inserted_at").asc_nulls_last(), F.col("id").asc(), F.col("uuid").asc(),
+        *[F.col(c).asc() for c in tiebreak])
 
 
 def with_previous_occurrence(messages: DataFrame, key: str = "content",
                              bucket_seconds: float = 60.0, position: str | None = None,
-                             method: str = "bucketed") -> DataFrame:
+                             method: str = "bucketed", tiebreak=()) -> DataFrame:
     """Add previous_inserted_at (time of the row just before in the content
-    order) and, if ``position`` is given, the 1-based occurrence number."""
+    order) and, if ``position`` is given, the 1-based occurrence number.
+
+    ``tiebreak`` adds order columns after uuid, e.g. the load a row came from,
+    so that a re-exported copy sorts after its first copy."""
     if method == "window":
-        w = _content_window(key)
+        w = _content_window(key, tiebreak)
         out = messages.withColumn("previous_inserted_at", F.lag("inserted_at").over(w))
         if position:
             out = out.withColumn(position, F.row_number().over(w).cast("long"))
         return out
     return ordered_scan(
-        messages, keys=[key], order=list(CONTENT_ORDER),
+        messages, keys=[key], order=list(CONTENT_ORDER) + list(tiebreak),
         bucket=time_bucket("inserted_at", bucket_seconds), null_bucket=id_bucket("id"),
         carry=["inserted_at"], carry_prefix="previous_", position=position,
     )
 
 
 def flag_duplicates(messages: DataFrame, key: str = "content", seconds: float = 60.0,
-                    method: str = "bucketed") -> DataFrame:
+                    method: str = "bucketed", tiebreak=()) -> DataFrame:
     """Add is_duplicate (never NULL): the previous row of the same content is
     less than ``seconds`` older, fractions counting."""
-    prev = with_previous_occurrence(messages, key=key, bucket_seconds=seconds, method=method)
+    prev = with_previous_occurrence(messages, key=key, bucket_seconds=seconds, method=method, tiebreak=tiebreak)
     gap = F.unix_micros("inserted_at") - F.unix_micros("previous_inserted_at")
     flag = F.coalesce(gap < F.lit(int(round(seconds * 1_000_000))), F.lit(False))
     return prev.withColumn("is_duplicate", flag).drop("previous_inserted_at")
 
 
-def staging_messages(messages: DataFrame, seconds: float = 60.0, method: str = "bucketed") -> DataFrame:
+def staging_messages(messages: DataFrame, seconds: float = 60.0, method: str = "bucketed",
+                     tiebreak=()) -> DataFrame:
     """Every cleaned message plus is_duplicate, in the staging column order."""
-    return flag_duplicates(messages, seconds=seconds, method=method).select(*STAGING_MESSAGE_COLUMNS)
+    return flag_duplicates(messages, seconds=seconds, method=method, tiebreak=tiebreak).select(
+        *STAGING_MESSAGE_COLUMNS)
 
 
 def kept_messages(staged: DataFrame) -> DataFrame:
