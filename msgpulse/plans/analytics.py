@@ -255,3 +255,17 @@ def metrics_long_form(dim: DataFrame, active_range, engaged_range, summary_range
                                   "dataset string, day timestamp, label string, value bigint")
     return (figures.unionByName(zeros).groupBy("dataset", "day", "label")
                    .agg(F.sum("value").cast("long").alias("value")))
+
+
+# Models -------------------------------------------------------------------
+
+def read_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read-within-seven-days model: fitted on earlier sends, scores for later ones."""
+    from msgpulse.operators import models
+    return models.read_propensity(mart(spark, base_dir))
+
+
+def user_engagement_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Users grouped by activity, reading and reply behaviour (k-means)."""
+    from msgpulse.operators import models
+    return models.engagement_segments(mart(spark, base_dir), k)
