@@ -1,44 +1,85 @@
 """Shared inputs of the jobs: cleaned exports, staging relations and the mart.
 
-Each function only declares a plan; nothing is computed until an action."""
+Each function only declares a plan; nothing is computed until an action.
+Building a plan costs a round of analysis per DataFrame operation, so the
+plans of these shared inputs are kept per session and input folder and
+reused by every job on top of them (plans only: rows are recomputed by each
+action).  A plan is rebuilt when an input table's files change."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from msgpulse.operators.cleaning import clean_messages, clean_statuses
 from msgpulse.operators.dedup import staging_messages
 from msgpulse.operators.marts import dim_messages, statuses_of_kept
 from msgpulse.operators.statuses import staging_statuses
-from msgpulse.session import ensure_utc
+from msgpulse.session import ensure_utc, export_path
 from msgpulse.sources.exports import read_checked_export
 
+_PLANS: dict = {}
+_MAX_PLANS = 64
+
+
+def _stamp(base_dir: str, tables) -> tuple | None:
+    """Modification times of the input tables, or None when they are not on a
+    local file system (then plans are not reused)."""
+    stamps = []
+    for t in tables:
+        p = export_path(base_dir, t)
+        try:
+            stamps.append(os.stat(p).st_mtime_ns)
+        except OSError:
+            return None
+    return tuple(stamps)
+
+
+def _reuse(spark: SparkSession, base_dir: str, name: str, tables, build) -> DataFrame:
+    stamp = _stamp(base_dir, tables)
+    if stamp is None:
+        return build()
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(base_dir), name, stamp)
+    df = _PLANS.get(key)
+    if df is None:
+        if len(_PLANS) >= _MAX_PLANS:
+            _PLANS.clear()
+        df = _PLANS[key] = build()
+    return df
+
 
 def loaded_messages(spark: SparkSession, base_dir: str, table: str = "messages") -> DataFrame:
     """The messages export after the header check and message cleaning."""
     ensure_utc(spark)
-    return clean_messages(read_checked_export(spark, base_dir, table))
+    return _reuse(spark, base_dir, f"loaded:{table}", [table],
+                  lambda: clean_messages(read_checked_export(spark, base_dir, table)))
 
 
 def loaded_statuses(spark: SparkSession, base_dir: str, table: str = "statuses") -> DataFrame:
     """The statuses export after the header check and status cleaning."""
     ensure_utc(spark)
-    return clean_statuses(read_checked_export(spark, base_dir, table))
+    return _reuse(spark, base_dir, f"loaded:{table}", [table],
+                  lambda: clean_statuses(read_checked_export(spark, base_dir, table)))
 
 
 def staged_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging_messages(loaded_messages(spark, base_dir))
+    return _reuse(spark, base_dir, "staged:messages", ["messages"],
+                  lambda: staging_messages(loaded_messages(spark, base_dir)))
 
 
 def staged_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging_statuses(loaded_statuses(spark, base_dir))
+    return _reuse(spark, base_dir, "staged:statuses", ["statuses"],
+                  lambda: staging_statuses(loaded_statuses(spark, base_dir)))
 
 
 def mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """dim_messages over the exports in ``base_dir``."""
-    return dim_messages(staged_messages(spark, base_dir), staged_statuses(spark, base_dir))
+    return _reuse(spark, base_dir, "mart", ["messages", "statuses"],
+                  lambda: dim_messages(staged_messages(spark, base_dir), staged_statuses(spark, base_dir)))
 
 
 def status_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """statuses_of_kept over the exports in ``base_dir``."""
-    return statuses_of_kept(staged_statuses(spark, base_dir), staged_messages(spark, base_dir))
+    return _reuse(spark, base_dir, "pairs", ["messages", "statuses"],
+                  lambda: statuses_of_kept(staged_statuses(spark, base_dir), staged_messages(spark, base_dir)))
