@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from msgpulse.functions.time import day_bucket, seconds_between, time_bucket
 from msgpulse.operators.dedup import kept_messages
+from msgpulse.operators.marts import null_key_salt
 from msgpulse.operators.metrics import is_outbound
 from msgpulse.operators.ordered import ordered_scan
+from msgpulse.operators.quantiles import exact_percentiles
 from msgpulse.schemas import ALLOWED_STATUSES
+from msgpulse.session import ensure_checkpoint_dir
 
 
 def _is(status: str):
@@ -54,11 +57,23 @@ def delivery_latency_percentiles(pivot: DataFrame, staged_messages: DataFrame) -
         day_bucket("sent_at").alias("day"),
         seconds_between("first_delivered_at", "first_sent_at").alias("dd"),
         seconds_between("first_read_at", "first_delivered_at").alias("rd"))
-    return (rows.groupBy("day").agg(
-        F.count("dd").alias("delivered_n"),
-        F.percentile("dd", 0.5).alias("p50_delivery_s"), F.percentile("dd", 0.9).alias("p90_delivery_s"),
-        F.count("rd").alias("read_n"),
-        F.percentile("rd", 0.5).alias("p50_read_s"), F.percentile("rd", 0.9).alias("p90_read_s")))
+    # Both delays in one long table, so one pass serves both percentile pairs.
+    long = rows.select("day", F.explode(F.array(
+        F.struct(F.lit("delivery").alias("metric"), F.col("dd").alias("v")),
+        F.struct(F.lit("read").alias("metric"), F.col("rd").alias("v")))).alias("e")).select("day", "e.*")
+    # The percentile passes read the delays twice; materialise them once.
+    ensure_checkpoint_dir(rows.sparkSession)
+    long = long.checkpoint()
+    pct = exact_percentiles(long, ["day", "metric"], "v", (0.5, 0.9), ("p50", "p90"), "n")
+    wide = pct.groupBy("day").agg(
+        *[F.first(F.when(F.col("metric") == m, F.col(c)), ignorenulls=True).alias(f"{c}_{m}")
+          for m in ("delivery", "read") for c in ("n", "p50", "p90")])
+    days = long.select("day").distinct()
+    return days.join(wide, "day", "left").select(
+        "day", F.coalesce("n_delivery", F.lit(0)).alias("delivered_n"),
+        F.col("p50_delivery").alias("p50_delivery_s"), F.col("p90_delivery").alias("p90_delivery_s"),
+        F.coalesce("n_read", F.lit(0)).alias("read_n"),
+        F.col("p50_read").alias("p50_read_s"), F.col("p90_read").alias("p90_read_s"))
 
 
 def message_funnel_daily(staged_messages: DataFrame, staged_statuses: DataFrame) -> DataFrame:
@@ -71,8 +86,11 @@ def message_funnel_daily(staged_messages: DataFrame, staged_statuses: DataFrame)
               .agg(*[F.max(_is(s)).alias(f"has_{s}") for s in ("sent", "delivered", "read", "failed")]))
     msgs = (kept_messages(staged_messages)
             .where(is_outbound() & F.col("inserted_at").isNotNull())
-            .select("id", "uuid", day_bucket("inserted_at").alias("day")).dropDuplicates(["id"]))
-    joined = msgs.join(stages, msgs["uuid"] == stages["message_uuid"], "left")
+            .select("id", "uuid", day_bucket("inserted_at").alias("day")).dropDuplicates(["id"])
+            .withColumn("_salt", null_key_salt("uuid", "id")))
+    # Messages without a uuid reach no stage; the salt spreads them out.
+    joined = msgs.join(stages.withColumn("_rsalt", F.lit(0)),
+                       (msgs["uuid"] == stages["message_uuid"]) & (F.col("_salt") == F.col("_rsalt")), "left")
     return joined.groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.count_if(F.coalesce(F.col(f"has_{s}"), F.lit(False))).alias(f"with_{s}")

@@ -54,8 +54,10 @@ def latest_status(staged: DataFrame) -> DataFrame:
 
 def dedup_status_events(staged: DataFrame) -> DataFrame:
     """Collapse repeated events (same message_uuid, status and time, NULLs
-    equal) into one row; id, uuid and number_id come from the least id."""
-    first = F.min(F.struct("id", "uuid", "number_id"))
+    equal) into one row; id, uuid and number_id come from the least id (among
+    rows sharing it, filled values before NULLs)."""
+    first = F.min(F.struct("id", F.col("uuid").isNull().alias("_un"), "uuid",
+                           F.col("number_id").isNull().alias("_nn"), "number_id"))
     return (staged.groupBy("message_uuid", "status", "timestamp")
                   .agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
                   .select("message_uuid", "status", "timestamp", "_f.id", "_f.uuid",

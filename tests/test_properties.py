@@ -129,3 +129,23 @@ def test_top_by_count_keeps_ties(spark):
                                    "user_address string, n long")
     got = sorted((r.user_address, r.rank) for r in activity.top_by_count(counts, "n", 3).collect())
     assert got == [("0", 1), ("1", 1), ("2", 3), ("3", 3), ("4", 3)]
+
+
+@pytest.mark.parametrize("accuracy", [20, 1000])
+def test_exact_percentiles_match_numpy(spark, accuracy):
+    import numpy as np
+    from msgpulse.operators.quantiles import exact_percentiles
+    rnd = random.Random(accuracy)
+    rows = []
+    for g, n in enumerate([1, 2, 7, 45, 400, 3000]):
+        for _ in range(n):
+            rows.append((g, float(rnd.choice([rnd.randint(0, 50), rnd.gauss(0, 1000)]))))
+        rows.append((g, None))
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.n, r.p50, r.p90) for r in
+           exact_percentiles(df, ["g"], "v", (0.5, 0.9), ("p50", "p90"), "n", accuracy=accuracy).collect()}
+    for g in got:
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        assert got[g][0] == len(vals)
+        assert got[g][1] == pytest.approx(np.percentile(vals, 50), rel=1e-9, abs=1e-9)
+        assert got[g][2] == pytest.approx(np.percentile(vals, 90), rel=1e-9, abs=1e-9)
