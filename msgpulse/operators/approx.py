@@ -23,16 +23,22 @@ DAILY_LG_K = 14
 TOTAL_LG_K = 16
 
 
+def _sketch_value(col: str) -> F.Column:
+    """The sketch library skips empty strings, yet the empty address is a user;
+    a fixed prefix keeps every value distinct and non-empty (NULL stays NULL)."""
+    return F.concat(F.lit("#"), F.col(col))
+
+
 def approx_daily_active_users(dim: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                               lg_k: int = DAILY_LG_K) -> DataFrame:
     return (dim.where(is_inbound() & in_range("inserted_at", start, end))
                .groupBy(day_bucket("inserted_at").alias("day"))
-               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("masked_from_addr", lg_k)).cast("double")
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value("masked_from_addr"), lg_k)).cast("double")
                      .alias("active_users_est")))
 
 
 def approx_total_engaged_users(dim: DataFrame, days: int = 7, lg_k: int = TOTAL_LG_K) -> DataFrame:
-    sketch = dim.where(is_engaged(days)).agg(F.hll_sketch_agg("masked_addressees", lg_k).alias("s"))
+    sketch = dim.where(is_engaged(days)).agg(F.hll_sketch_agg(_sketch_value("masked_addressees"), lg_k).alias("s"))
     return sketch.select(F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("double")
                           .alias("total_engaged_users_est"))
 
@@ -43,7 +49,7 @@ def approx_rolling_active_users(dim: DataFrame, days: int = 30, lg_k: int = DAIL
     day, each copied to the days whose window holds it, then merged."""
     daily = (dim.where(is_inbound() & F.col("inserted_at").isNotNull())
                 .groupBy(day_bucket("inserted_at").alias("d"))
-                .agg(F.hll_sketch_agg("masked_from_addr", lg_k).alias("s")))
+                .agg(F.hll_sketch_agg(_sketch_value("masked_from_addr"), lg_k).alias("s")))
     spread = daily.select(
         F.explode(F.sequence(F.col("d"), F.col("d") + F.make_dt_interval(F.lit(days - 1)),
                              F.expr("INTERVAL 1 DAY"))).alias("day"), "s")

@@ -7,6 +7,8 @@ replaces exactly the partitions a job produces."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +16,38 @@ from pyspark.sql import functions as F
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+@contextmanager
+def _micros_timestamps(spark: SparkSession):
+    """Store times as INT64 microseconds: unlike the INT96 default, range
+    filters on them are pushed into the Parquet reader."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def append_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Append rows; the table is created by the first append."""
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    with _micros_timestamps(df.sparkSession):
+        w.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Rebuild a stored table in full."""
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+    with _micros_timestamps(df.sparkSession):
+        if partition_by:
+            df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
@@ -36,8 +56,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     A rebalance on the partition columns lets adaptive execution size the
     write tasks: small partitions are merged into few files, and a large
     partition is split over several tasks instead of one."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    with _micros_timestamps(df.sparkSession):
+        (df.hint("rebalance", *partition_by).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -107,3 +107,12 @@ def test_idempotent_load_skips_known_uuids(spark, sf001):
     assert out.count() == expected
     assert list(out.columns) == list(MESSAGE_COLUMNS)
     assert STATUS_COLUMNS[0] == "id"
+
+
+def test_stored_mart_times_push_down(spark, sf0001):
+    from msgpulse.plans.inputs import mart
+    path = tempfile.mkdtemp(prefix="mart-pushdown-") + "/mart"
+    refresh.write_partitioned_mart(mart(spark, sf0001), path)
+    q = spark.read.parquet(path).where(F.col("last_status_timestamp") >= F.lit("2025-04-01").cast("timestamp"))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(last_status_timestamp), GreaterThanOrEqual(last_status_timestamp" in plan
