@@ -88,3 +88,9 @@ def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
 def hash_bucket(col: str, buckets: int) -> F.Column:
     """Stable bucket of a value (NULL gets its own hash), for partition layouts."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def query_mart(spark: SparkSession, sql: str, params: dict | list | None = None) -> DataFrame:
+    """Run SQL over published relations with bound parameters (named
+    ``:name`` or positional ``?``), so values are never spliced into the text."""
+    return spark.sql(sql, args=params) if params else spark.sql(sql)

@@ -116,3 +116,15 @@ def test_stored_mart_times_push_down(spark, sf0001):
     q = spark.read.parquet(path).where(F.col("last_status_timestamp") >= F.lit("2025-04-01").cast("timestamp"))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(last_status_timestamp), GreaterThanOrEqual(last_status_timestamp" in plan
+
+
+def test_query_mart_binds_parameters(spark, sf0001):
+    import datetime as dt
+    from msgpulse.plans.inputs import mart
+    from msgpulse.sources.tables import publish_view, query_mart
+    publish_view(mart(spark, sf0001), "dim_messages")
+    out = query_mart(spark, "SELECT count(*) AS n FROM dim_messages WHERE direction = :d AND inserted_at >= :s",
+                     {"d": "inbound", "s": dt.datetime(2025, 3, 10)})
+    exp = mart(spark, sf0001).where((F.col("direction") == "inbound")
+                                    & (F.col("inserted_at") >= F.lit("2025-03-10").cast("timestamp"))).count()
+    assert out.first().n == exp
