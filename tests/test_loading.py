@@ -128,3 +128,23 @@ def test_query_mart_binds_parameters(spark, sf0001):
     exp = mart(spark, sf0001).where((F.col("direction") == "inbound")
                                     & (F.col("inserted_at") >= F.lit("2025-03-10").cast("timestamp"))).count()
     assert out.first().n == exp
+
+
+def test_dashboard_from_stored_mart_matches_and_prunes(spark, sf001):
+    import datetime as dt
+    from msgpulse.operators import metrics
+    from msgpulse.plans import dashboard
+    from msgpulse.plans.inputs import mart
+    path = tempfile.mkdtemp(prefix="dash-") + "/mart"
+    dim = mart(spark, sf001)
+    refresh.write_partitioned_mart(dim, path)
+    start, end = dt.datetime(2025, 3, 20), dt.datetime(2025, 3, 27)
+    for stored, direct in [(dashboard.daily_active_users(spark, path, start, end),
+                            metrics.daily_active_users(dim, start, end)),
+                           (dashboard.daily_engaged_users(spark, path, start, end),
+                            metrics.daily_engaged_users(dim, start, end)),
+                           (dashboard.status_summary(spark, path, start, end),
+                            metrics.status_summary(dim, start, end))]:
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+    plan = dashboard.daily_engaged_users(spark, path, start, end)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "inserted_date" in plan
