@@ -39,9 +39,10 @@ def test_resume_completes_exactly_once(spark, sf0001):
     root = _root()
     m, s = read_export(spark, sf0001, "messages"), read_export(spark, sf0001, "statuses")
     load_id = loading.new_load_id()
-    # An interrupted run: part of the messages written, nothing recorded.
+    # An interrupted run: messages stored twice by a retried append, not recorded.
     loading._mark(spark, root, load_id, loading._fingerprint(m, s), "snapshot")
-    loading.write_message_load(clean_messages(m).limit(10), root, load_id)
+    cleaned = clean_messages(m)
+    loading.write_message_load(cleaned.unionByName(cleaned), root, load_id)
     loading.export_load(spark, m, s, root, resume=True)
     loading.export_load(spark, m, s, root, resume=True, load_id=load_id)
     got = sorted(map(tuple, loading.stored_messages(spark, root).collect()), key=repr)
