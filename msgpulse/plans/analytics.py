@@ -112,6 +112,11 @@ def duplicate_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup.duplicate_chains(staged_messages(spark, base_dir))
 
 
+def collapsed_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Other recipients and senders folded into each chain of rapid repeats."""
+    return dedup.collapsed_recipients(staged_messages(spark, base_dir))
+
+
 def late_messages_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return volume.late_messages_daily(loaded_messages(spark, base_dir))
 

@@ -107,3 +107,12 @@ def test_reload_doubles_statuses(spark, raw):
     assert dim.count() == 19
     got = {r.status: r.status_count for r in marts.fact_statuses(marts.statuses_of_kept(staged_s, staged_m)).collect()}
     assert got == {"sent": 4, "delivered": 2, "read": 8, "failed": 2, None: 2}
+
+
+def test_collapsed_recipients(built):
+    staged_m, _, _ = built
+    got = sorted((r.content or "", r.first_id, r.repeats, r.other_recipients, r.other_senders)
+                 for r in dedup.collapsed_recipients(staged_m).collect())
+    # hi: 2 and 3 repeat 1 (sender 222 differs); NULL: 6 repeats 5 (sender 444 vs '');
+    # tip: 8 and 9 repeat 7 (recipients 222, 333 differ); Hi: 17 repeats 16.
+    assert got == [("", 5, 1, 0, 1), ("Hi", 16, 1, 0, 0), ("hi", 1, 2, 0, 1), ("tip", 7, 2, 2, 0)]
