@@ -8,8 +8,6 @@ bucketed ordered scan."""
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -244,7 +242,3 @@ def read_before_insert(dim: DataFrame) -> DataFrame:
                .select("id", "uuid", "last_status", "inserted_at", "last_status_timestamp",
                        seconds_between("inserted_at", "last_status_timestamp").alias("seconds_early")))
 
-
-def trailing_bounds(as_of, days: int = 30):
-    from msgpulse.functions.time import trailing_range
-    return trailing_range(as_of if as_of is not None else _dt.date(2025, 4, 30), days)

@@ -7,12 +7,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgpulse.operators import activity, approx, delivery, marts, metrics, quality, volume
+from msgpulse.operators import activity, approx, delivery, marts, metrics, models, quality, volume
 from msgpulse.operators import dedup
 from msgpulse.operators.cleaning import unparsable_time_values
 from msgpulse.plans.inputs import (
     loaded_messages, mart, staged_messages, staged_statuses, status_pairs,
 )
+from msgpulse.functions.time import trailing_range
 from msgpulse.schemas import MESSAGE_TIME_COLUMNS, STATUS_TIME_COLUMNS
 from msgpulse.sources.exports import read_checked_export, read_export, header_verdicts
 
@@ -209,7 +210,7 @@ def approx_heavy_senders(spark: SparkSession, base_dir: str) -> DataFrame:
 def trailing_window_metrics(spark: SparkSession, base_dir: str, as_of=_dt.date(2025, 4, 30),
                             days: int = 30) -> DataFrame:
     """The three API series for the ``days`` whole days before ``as_of``."""
-    start, end = activity.trailing_bounds(as_of, days)
+    start, end = trailing_range(as_of, days)
     return metrics_long_form(mart(spark, base_dir), (start, end), (start, end), (start, end), totals=False)
 
 
@@ -266,11 +267,9 @@ def metrics_long_form(dim: DataFrame, active_range, engaged_range, summary_range
 
 def read_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read-within-seven-days model: fitted on earlier sends, scores for later ones."""
-    from msgpulse.operators import models
     return models.read_propensity(mart(spark, base_dir))
 
 
 def user_engagement_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Users grouped by activity, reading and reply behaviour (k-means)."""
-    from msgpulse.operators import models
     return models.engagement_segments(mart(spark, base_dir), k)
