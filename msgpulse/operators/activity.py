@@ -130,23 +130,30 @@ def _with_role(df: DataFrame, address: str, role: str) -> DataFrame:
 def inbound_sessions(dim: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions of each sender's inbound messages, split by silences longer than the gap.
 
-    Two ordered scans per sender, bucketed by the gap: the first finds each
-    message's predecessor (a new session starts after a longer silence), the
-    second hands every message the start of its session."""
+    Messages are bucketed by time with buckets exactly one gap wide, so two
+    messages in one bucket are always less than a gap apart: only a bucket's
+    first message can start a session, and every message of a bucket belongs
+    to the same session.  Sessions therefore follow from a per-(sender, bucket)
+    summary (first time, last time, count): a bucket starts a session when the
+    previous non-empty bucket ended more than a gap before it began.  The scan
+    over buckets is bounded by the calendar, however many messages a sender
+    has."""
     gap_s = gap_minutes * 60.0
     msgs = (_timed_inbound(dim).where(F.col("masked_from_addr") != "")
             .select(F.col("masked_from_addr").alias("user_address"), "id", "inserted_at")
             .distinct())
-    prev = ordered_scan(msgs, keys=["user_address"], order=["inserted_at", "id"],
-                        bucket=time_bucket("inserted_at", gap_s), carry=["inserted_at"])
-    starts = prev.withColumn(
-        "_start", F.col("prev_inserted_at").isNull()
-        | (F.unix_micros("inserted_at") - F.unix_micros("prev_inserted_at") > F.lit(int(gap_s * 1_000_000))))
-    sessions = ordered_scan(starts.drop("prev_inserted_at"), keys=["user_address"],
-                            order=["inserted_at", "id"], bucket=time_bucket("inserted_at", gap_s),
-                            marker=F.col("_start"), marker_values=["inserted_at"], marker_prefix="session_")
-    return (sessions.groupBy("user_address", F.col("session_inserted_at").alias("session_start"))
-                    .agg(F.max("inserted_at").alias("session_end"), F.count(F.lit(1)).alias("messages")))
+    buckets = (msgs.groupBy("user_address", time_bucket("inserted_at", gap_s).alias("_b"))
+                   .agg(F.min("inserted_at").alias("_first"), F.max("inserted_at").alias("_last"),
+                        F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("user_address").orderBy("_b")
+    prev_last = F.lag("_last").over(w)
+    starts = buckets.withColumn("_start", prev_last.isNull() | (
+        F.unix_micros("_first") - F.unix_micros(prev_last) > F.lit(int(gap_s * 1_000_000))))
+    session = F.max(F.when(F.col("_start"), F.col("_first"))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (starts.withColumn("session_start", session)
+                  .groupBy("user_address", "session_start")
+                  .agg(F.max("_last").alias("session_end"), F.sum("_n").cast("long").alias("messages")))
 
 
 def reply_latency(dim: DataFrame, bucket_hours: float = 6.0) -> DataFrame:

@@ -149,3 +149,17 @@ def test_exact_percentiles_match_numpy(spark, accuracy):
         assert got[g][0] == len(vals)
         assert got[g][1] == pytest.approx(np.percentile(vals, 50), rel=1e-9, abs=1e-9)
         assert got[g][2] == pytest.approx(np.percentile(vals, 90), rel=1e-9, abs=1e-9)
+
+
+def test_sessions_at_the_gap_boundary(spark):
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 0)
+    offsets = [0, 1800, 3600, 5400.000001, 5400.5, 9000.5, 9000.500001]
+    rows = [(i, "text", "9", None, "x", "user", "inbound", None, t0 + dt.timedelta(seconds=o), "7", False,
+             "read", t0, None, None, f"u{i}", t0 + dt.timedelta(seconds=o), t0) for i, o in enumerate(offsets)]
+    dim = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = sorted((str(r.session_start), str(r.session_end), r.messages) for r in activity.inbound_sessions(dim).collect())
+    # Gaps of exactly 30 minutes stay in the session (0, 1800, 3600); 1800 s and one
+    # microsecond start a new one (5400.000001, 5400.5); an hour later a third (9000.5, ...).
+    assert got == [("2024-03-01 10:00:00", "2024-03-01 11:00:00", 3),
+                   ("2024-03-01 11:30:00.000001", "2024-03-01 11:30:00.500000", 2),
+                   ("2024-03-01 12:30:00.500000", "2024-03-01 12:30:00.500001", 2)]
