@@ -59,10 +59,12 @@ def engaged_rows(dim: DataFrame, days: int = 7) -> DataFrame:
     return dim.where(is_engaged(days))
 
 
-def involving_user(dim: DataFrame, user_id: str) -> DataFrame:
-    """Rows the user sent or received; the id is compared exactly, not cleaned."""
-    u = F.lit(user_id)
-    return dim.where((F.col("masked_from_addr") == u) | (F.col("masked_addressees") == u))
+def involving_user(dim: DataFrame, user_id) -> DataFrame:
+    """Rows the user sent or received; the id (text, or a Column such as a
+    scalar subquery) is compared exactly, not cleaned.  A blank id matches
+    nothing."""
+    u = user_id if isinstance(user_id, Column) else F.lit(user_id)
+    return dim.where(((F.col("masked_from_addr") == u) | (F.col("masked_addressees") == u)) & (u != F.lit("")))
 
 
 def daily_active_users(dim: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -108,13 +110,13 @@ def engaged_messages(dim: DataFrame, days: int = 7) -> DataFrame:
         seconds_between("last_status_timestamp", "inserted_at").alias("read_delay_seconds"))
 
 
-def user_messages(dim: DataFrame, user_id: str, start=_dt.datetime(2025, 3, 1),
+def user_messages(dim: DataFrame, user_id, start=_dt.datetime(2025, 3, 1),
                   end=_dt.datetime(2025, 5, 1)) -> DataFrame:
     """One user's messages in [start, end), ordered by time, id, status.
 
     The sort is a distributed range-partitioned sort; the filter is pushed to
     the mart scan."""
-    if user_id is None or user_id == "":
+    if user_id is None or (isinstance(user_id, str) and user_id == ""):
         return dim.where(F.lit(False)).select(*USER_MESSAGE_COLUMNS)
     return (involving_user(dim, user_id).where(in_range("inserted_at", start, end))
             .select(*USER_MESSAGE_COLUMNS)

@@ -92,18 +92,27 @@ def engaged_messages(spark: SparkSession, base_dir: str, days: int = 7) -> DataF
 def user_messages(spark: SparkSession, base_dir: str, user_id: str | None = None,
                   start=None, end=None) -> DataFrame:
     """One user's timeline.  Without a user_id, the busiest inbound sender of
-    the mart is looked up (a single aggregated value) so the job always shows a
-    real user."""
+    the mart is used, as a scalar subquery of the same plan, so the job always
+    shows a real user."""
     dim = mart(spark, base_dir)
     if user_id is None:
-        user_id = busiest_sender(dim)
+        user_id = busiest_sender_column(dim)
     kwargs = {k: v for k, v in (("start", start), ("end", end)) if v is not None}
     return metrics.user_messages(dim, user_id, **kwargs)
 
 
+def _busiest(dim: DataFrame) -> DataFrame:
+    return (dim.where(metrics.is_inbound() & (F.col("masked_from_addr") != ""))
+               .groupBy("masked_from_addr").agg(F.count_distinct("id").alias("n"))
+               .orderBy(F.col("n").desc(), "masked_from_addr").limit(1))
+
+
+def busiest_sender_column(dim: DataFrame):
+    """The busiest non-empty inbound sender as a scalar subquery (NULL when none)."""
+    return _busiest(dim).select("masked_from_addr").scalar()
+
+
 def busiest_sender(dim: DataFrame) -> str:
     """The non-empty inbound sender with the most distinct messages (ties: least address)."""
-    row = (dim.where(metrics.is_inbound() & (F.col("masked_from_addr") != ""))
-              .groupBy("masked_from_addr").agg(F.count_distinct("id").alias("n"))
-              .orderBy(F.col("n").desc(), "masked_from_addr").limit(1).first())
+    row = _busiest(dim).first()
     return row[0] if row else ""

@@ -139,7 +139,7 @@ def metrics_json_export(spark: SparkSession, base_dir: str, root: str | None = N
     root = _root(spark, root, "metrics-json")
     dim = mart(spark, base_dir)
     if user_id is None:
-        user_id = core.busiest_sender(dim)
+        user_id = core.busiest_sender_column(dim)
     outputs = {
         "daily_active_users": metrics.daily_active_users(dim),
         "daily_engaged_users": metrics.daily_engaged_users(dim),
