@@ -163,3 +163,15 @@ def test_sessions_at_the_gap_boundary(spark):
     assert got == [("2024-03-01 10:00:00", "2024-03-01 11:00:00", 3),
                    ("2024-03-01 11:30:00.000001", "2024-03-01 11:30:00.500000", 2),
                    ("2024-03-01 12:30:00.500000", "2024-03-01 12:30:00.500001", 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_mart_ignores_input_order_and_partitioning(spark, parts):
+    from msgpulse.operators import marts
+    from msgpulse.operators import statuses as st
+    from tests import golden
+    m, s = golden.messages(spark), golden.statuses(spark)
+    base = marts.dim_messages(dedup.staging_messages(m), st.staging_statuses(s))
+    shuffled = marts.dim_messages(dedup.staging_messages(m.repartition(parts).orderBy(F.rand(parts))),
+                                  st.staging_statuses(s.repartition(parts).orderBy(F.rand(parts + 1))))
+    assert sorted(map(tuple, base.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
