@@ -93,29 +93,36 @@ def burst_audit(staged: DataFrame, seconds: float = 5.0, method: str = "bucketed
                 .where(F.col("duplicate_count") > 1))
 
 
-def duplicate_chains(staged: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
-    """One row per chain: a kept row and the unbroken run of duplicates after it.
-
-    Each row learns the last kept row at or before it (its chain start) from an
-    ordered scan; chains are then ordinary groups.  Rows without a time are
-    never duplicates and never start a chain with duplicates, so they are left
-    out."""
+def duplicate_chains(staged: DataFrame, seconds: float = 60.0) -> DataFrame:
+    """One row per chain: a kept row and the unbroken run of repeats after it.
+
+    With time buckets exactly one threshold wide, every row after the first of
+    its bucket is a repeat, so a kept row can only open a bucket: the first
+    row of bucket b is kept when the previous non-empty bucket of its content
+    ended at least the threshold before it.  A chain is then the run of
+    buckets from one such opening to the next, and chains follow from a
+    per-(content, bucket) summary without any per-row window.  Rows without a
+    time are never repeats and never open a chain with repeats, so they are
+    left out."""
     timed = staged.where(F.col("inserted_at").isNotNull())
-    marked = ordered_scan(
-        timed, keys=["content"], order=list(CONTENT_ORDER),
-        bucket=time_bucket("inserted_at", bucket_seconds),
-        marker=~F.col("is_duplicate"), marker_values=["id", "inserted_at", "uuid"],
-        marker_prefix="start_",
-    )
-    chains = (marked.groupBy("content", "start_id", "start_inserted_at", "start_uuid")
-                    .agg(F.count(F.lit(1)).alias("rows"),
-                         F.max("inserted_at").alias("last_inserted_at"))
-                    .where(F.col("rows") > 1))
+    width = int(round(seconds * 1_000_000))
+    buckets = (timed.groupBy("content", time_bucket("inserted_at", seconds).alias("_b"))
+                    .agg(F.min(F.struct("inserted_at", "id", "uuid")).alias("_first"),
+                         F.max("inserted_at").alias("_last"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("content").orderBy("_b")
+    prev_last = F.lag("_last").over(w)
+    opens = buckets.withColumn("_opens", prev_last.isNull() | (
+        F.unix_micros("_first.inserted_at") - F.unix_micros(prev_last) >= F.lit(width)))
+    start = F.max(F.when(F.col("_opens"), F.col("_first"))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chains = (opens.withColumn("_start", start)
+                   .groupBy("content", "_start")
+                   .agg(F.sum("_n").alias("rows"), F.max("_last").alias("last_inserted_at"))
+                   .where(F.col("rows") > 1))
     return chains.select(
-        "content", F.col("start_id").alias("first_id"),
-        F.col("start_inserted_at").alias("first_inserted_at"), "last_inserted_at", "rows",
-        seconds_between("last_inserted_at", "start_inserted_at").alias("span_seconds"),
-    )
+        "content", F.col("_start.id").alias("first_id"), F.col("_start.inserted_at").alias("first_inserted_at"),
+        "last_inserted_at", F.col("rows").cast("long").alias("rows"),
+        seconds_between("last_inserted_at", "_start.inserted_at").alias("span_seconds"))
 
 
 def collapsed_recipients(staged: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:

@@ -175,3 +175,25 @@ def test_mart_ignores_input_order_and_partitioning(spark, parts):
     shuffled = marts.dim_messages(dedup.staging_messages(m.repartition(parts).orderBy(F.rand(parts))),
                                   st.staging_statuses(s.repartition(parts).orderBy(F.rand(parts + 1))))
     assert sorted(map(tuple, base.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
+
+
+@pytest.mark.parametrize("seed", [12, 13])
+def test_chains_match_brute_force(spark, seed):
+    m = random_messages(spark, seed)
+    staged = dedup.staging_messages(m, method="window")
+    got = sorted(((r.content, r.first_id, r.rows, str(r.last_inserted_at))
+                  for r in dedup.duplicate_chains(staged).collect()), key=repr)
+    rows = sorted((r for r in staged.collect() if r.inserted_at is not None),
+                  key=lambda r: (r.content is not None, r.content or "", r.inserted_at, r.id, r.uuid))
+    exp, cur, prev_content = [], None, object()
+    for r in rows:
+        if r.content != prev_content or not r.is_duplicate:
+            if cur and cur[2] > 1:
+                exp.append(cur)
+            cur = (r.content, r.id, 1, str(r.inserted_at))
+        else:
+            cur = (cur[0], cur[1], cur[2] + 1, str(r.inserted_at))
+        prev_content = r.content
+    if cur and cur[2] > 1:
+        exp.append(cur)
+    assert got == sorted(exp, key=repr)
