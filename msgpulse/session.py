@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,18 +19,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder already
-    set on the context).  Only when neither exists, as in a local test session,
-    a private folder is created and registered."""
+    Uses the session's ``spark.checkpoint.dir``, or a checkpoint folder already
+    set on the context.  With neither, a session on a ``local`` master gets a
+    private temporary folder.  On a cluster the other machines could not read
+    such a folder, so there a missing setting is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="msgpulse-checkpoints-")
-    sc.setCheckpointDir(local)
+    if not sc.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="msgpulse-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
