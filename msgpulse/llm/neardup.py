@@ -22,6 +22,8 @@ from msgpulse.llm.components import connected_components
 from msgpulse.session import new_work_dir
 
 SLOTS = 40
+#: Candidates that two large groups leave open are first compared over longer signatures, in these steps.
+LONGER = (SLOTS, 256, 1024)
 #: Chance that a pair exactly at the threshold exceeds the allowed distance.
 MISSED = 1e-3
 #: Rows of an index entry that are compared as one block; larger entries are cut into pairs of blocks.
@@ -29,15 +31,15 @@ BLOCK = 1024
 #: Keys of texts without an id start here, above any real id, so that they never name a group that has one.
 NO_ID = 1 << 62
 
-_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, SLOTS, np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, LONGER[-1], np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def allowed_distance(percent: int) -> int:
-    """Smallest slot distance that pairs at the threshold exceed with a chance of at most MISSED."""
+def allowed_distance(percent: int, slots: int = SLOTS) -> int:
+    """Smallest distance over so many slots that pairs at the threshold exceed with a chance of at most MISSED."""
     p, above, distance = 1 - percent / 100, 1.0, -1
     while above > MISSED:
         distance += 1
-        above -= comb(SLOTS, distance) * p ** distance * (1 - p) ** (SLOTS - distance)
+        above -= comb(slots, distance) * p ** distance * (1 - p) ** (slots - distance)
     return distance
 
 
@@ -62,23 +64,23 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def signature(runs: np.ndarray) -> bytes:
-    """Eight bits of the minimum of each of SLOTS hash functions over a set."""
-    least = np.full(SLOTS, ~np.uint64(0))
-    for at in range(0, len(runs), 4096):
-        mixed = runs[at:at + 4096, None] * _MIX
+def signature(runs: np.ndarray, slots: int = SLOTS) -> bytes:
+    """Eight bits of the minimum of each of ``slots`` hash functions over a set."""
+    least = np.full(slots, ~np.uint64(0))
+    for at in range(0, len(runs), 1024):
+        mixed = runs[at:at + 1024, None] * _MIX[:slots]
         mixed ^= mixed >> np.uint64(31)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         least = np.minimum(least, mixed.min(axis=0))
     return (least >> np.uint64(20)).astype(np.uint8).tobytes()
 
 
-def with_signatures(rows: DataFrame, words: int) -> DataFrame:
+def with_signatures(rows: DataFrame, words: int, slots: int = SLOTS) -> DataFrame:
     """(id, text) to (id, n_shingles, same, sig); ``same`` is equal for equal shingle sets and null for empty ones."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingles(text.as_py(), words) for text in batch.column(1))
-            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s)) if len(s) else (0, None, None) for s in sets]
+            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s, slots)) if len(s) else (0, None, None) for s in sets]
             columns = list(zip(*rest, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.binary(), pa.binary()), strict=True))], ["id", "n_shingles", "same", "sig"])
@@ -113,27 +115,32 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.select("a", "b", "own", "other").mapInArrow(compare, "a long, b long")
 
 
-def close_pairs(entries: DataFrame, distance: int, percent: int) -> DataFrame:
+def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of an entry's texts from different groups, within the signature distance and of fitting size.
 
     ``entries`` has key, n (rows of the key), id, n_shingles, sig and group.  Keys
     with many rows are cut into blocks; each pair of blocks is compared apart."""
+    steps = [(n, allowed_distance(percent, n)) for n in LONGER]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches):
             rows = {n: table.column(n).to_numpy() for n in ("own", "id", "n_shingles", "group")}
             if rows["group"].min() == rows["group"].max():
                 continue
-            rows["sig"] = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            rows["sig"] = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, LONGER[-1])
             i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
             one = rows["own"] == i
             two = one if i == j else ~one
             a, b = ({k: v[m] for k, v in rows.items()} for m in (one, two))
             for at in range(0, len(a["id"]), 64):
                 part = {k: v[at:at + 64] for k, v in a.items()}
-                apart = (part["sig"][:, None, :] != b["sig"][None]).sum(axis=2, dtype=np.uint8)
+                apart = (part["sig"][:, None, :SLOTS] != b["sig"][None, :, :SLOTS]).sum(axis=2, dtype=np.int16)
                 size, sizes = part["n_shingles"][:, None], b["n_shingles"][None]
-                x, y = np.nonzero((apart <= distance) & (part["group"][:, None] != b["group"][None])
+                x, y = np.nonzero((apart <= steps[0][1]) & (part["group"][:, None] != b["group"][None])
                                   & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)))
+                for slots, most in steps[1:]:
+                    near = (part["sig"][x, :slots] != b["sig"][y, :slots]).sum(axis=1) <= most
+                    x, y = x[near], y[near]
                 u, v = part["id"][x], b["id"][y]
                 found = np.unique(np.stack([np.maximum(u, v), np.minimum(u, v)]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
@@ -180,8 +187,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (shared.where("n > 2").join(groups, "id", "left")
                .select("key", "n", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    open_rows = grouped.join(mixed, "key").join(distinct.select("id", "sig").dropDuplicates(["id"]), "id")
-    rest = close_pairs(open_rows, distance, percent)
+    grouped.join(mixed, "key").write.parquet(f"{folder}/open")
+    open_rows = spark.read.parquet(f"{folder}/open")
+    longer = with_signatures(texts.join(open_rows.select("id").distinct(), "id").select("id", "text"), words, LONGER[-1])
+    open_rows = open_rows.join(longer.select("id", "sig"), "id")
+    rest = close_pairs(open_rows, percent)
     confirmed(rest, texts, words, percent).write.parquet(f"{folder}/links/pass=2")
     second = spark.read.parquet(f"{folder}/links/pass=2")
     linked = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(second))
