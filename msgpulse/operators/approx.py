@@ -63,10 +63,11 @@ def approx_rolling_active_users(dim: DataFrame, days: int = 30, lg_k: int = DAIL
 def approx_read_delay_quantiles(dim: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000,
                                 days: int = 7) -> DataFrame:
     """Approximate quantiles of the insertion-to-read delay of engaged rows;
-    each value is an input value with rank error at most 1 / accuracy."""
+    each value is an input value with rank error at most 1 / accuracy, or NULL without any such row."""
     q = F.percentile_approx("read_delay_seconds", F.array(*[F.lit(float(x)) for x in quantiles]), accuracy)
     values = engaged_messages(dim, days).agg(q.alias("v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"), F.col("v").alias("value"))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(x)) for x in quantiles]).alias("quantile"),
+                         F.coalesce("v", F.array(*[F.lit(None).cast(values.schema["v"].dataType.elementType)] * len(quantiles))).alias("value"))
     return values.select(F.explode(pairs).alias("p")).select(
         F.col("p.quantile").alias("quantile"), F.col("p.value").alias("value"))
 

@@ -94,9 +94,12 @@ def stored_statuses(spark: SparkSession, root: str, load_id: str | None = None,
 # Progress log -------------------------------------------------------------
 
 def _fingerprint(*dfs: DataFrame) -> str:
+    """Digest of the names, sizes and modification times of the input files."""
     files = []
     for df in dfs:
-        files.extend(sorted(df.inputFiles()))
+        if names := df.inputFiles():
+            found = df.sparkSession.read.format("binaryFile").load(names)
+            files += sorted(map(str, found.select("path", "length", F.unix_micros("modificationTime")).collect()))
     return hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
 
 
@@ -153,24 +156,27 @@ def snapshot_raw(raw_messages: DataFrame, raw_statuses: DataFrame, root: str) ->
 
 def export_load(spark: SparkSession, raw_messages: DataFrame, raw_statuses: DataFrame, root: str,
                 load_id: str | None = None, resume: bool = True) -> DataFrame:
-    """The whole load job: check both headers, snapshot, profile, quarantine
+    """The whole load job: snapshot, check both headers, profile, quarantine
     unparsable times, then store cleaned messages and statuses.
 
-    Both headers are checked before anything is written.  With ``resume`` a
+    A rejected export leaves its snapshot and nothing else.  With ``resume`` a
     load of the same input files that stopped partway is completed: finished
     steps are skipped and an interrupted step is redone, replacing its
     partial output.  Returns rows stored per table for this load."""
     ensure_utc(spark)
-    check_columns(raw_messages, MESSAGE_COLUMNS, "messages")
-    check_columns(raw_statuses, STATUS_COLUMNS, "statuses")
     fingerprint = _fingerprint(raw_messages, raw_statuses)
     if load_id is None and resume:
         load_id = _unfinished_load(spark, root, fingerprint)
     load_id = load_id or new_load_id()
     done = _finished_steps(spark, root, load_id)
 
+    def check_headers() -> None:
+        check_columns(raw_messages, MESSAGE_COLUMNS, "messages")
+        check_columns(raw_statuses, STATUS_COLUMNS, "statuses")
+
     steps = [
         ("snapshot", lambda: snapshot_raw(raw_messages, raw_statuses, root)),
+        ("headers", check_headers),
         ("null_profile", lambda: replace_partitions(
             null_profile(raw_messages, "messages").withColumn("load_id", F.lit(load_id)),
             _path(root, "_profiles"), ["load_id"])),
@@ -200,13 +206,15 @@ def load_counts(spark: SparkSession, root: str, load_id: str) -> DataFrame:
 
 def load_new_messages(spark: SparkSession, raw: DataFrame, root: str, load_id: str | None = None) -> DataFrame:
     """Append only messages whose uuid is not yet stored (rows without a uuid
-    are always appended).  The stored uuids are read before this load writes."""
+    are always appended).  The stored uuids are read before this load writes.
+    Rows of an earlier attempt under the same load id are replaced, so they don't count as stored."""
     ensure_utc(spark)
     check_columns(raw, MESSAGE_COLUMNS, "messages")
     load_id = load_id or new_load_id()
     ensure_checkpoint_dir(spark)
     cleaned = clean_messages(raw)
-    known = stored_messages(spark, root).where(F.col("uuid").isNotNull()).select("uuid").distinct()
+    stored = stored_messages(spark, root, keep_layout=True).where(F.col("load_id") != load_id)
+    known = stored.where(F.col("uuid").isNotNull()).select("uuid").distinct()
     # Materialise the new rows before writing into the table they were checked against.
     fresh = (cleaned.where(F.col("uuid").isNull())
              .unionByName(cleaned.where(F.col("uuid").isNotNull()).join(known, "uuid", "left_anti")

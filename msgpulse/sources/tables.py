@@ -42,10 +42,11 @@ def append_table(df: DataFrame, path: str, partition_by=()) -> None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Rebuild a stored table in full."""
+    """Rebuild a stored table in full, whatever overwrite mode the session is set to."""
     with _micros_timestamps(df.sparkSession):
         if partition_by:
-            df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            (df.hint("rebalance", *partition_by).write.mode("overwrite")
+               .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
 

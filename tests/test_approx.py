@@ -32,6 +32,11 @@ def test_quantiles_rank_error(spark, sf001):
         assert sum(1 for x in values if x < v) <= (q + 0.01) * n
 
 
+def test_quantiles_of_an_empty_mart(spark, sf0001):
+    rows = approx.approx_read_delay_quantiles(mart(spark, sf0001).limit(0)).collect()
+    assert [(r.quantile, r.value) for r in rows] == [(0.5, None), (0.9, None), (0.99, None)]
+
+
 def test_heavy_senders_bounds(spark, sf001):
     dim = mart(spark, sf001)
     rows = {(r.id, r.masked_from_addr) for r in dim.where(metrics.is_inbound()).select("id", "masked_from_addr").collect()}

@@ -1,5 +1,6 @@
 """Stored-table jobs: loads, resumption, upserts, history, partitioned marts, JSON."""
 
+import os
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from msgpulse.operators.cleaning import clean_messages, clean_statuses
 from msgpulse.plans import jobs, loading, refresh
 from msgpulse.schemas import MESSAGE_COLUMNS, STATUS_COLUMNS
 from msgpulse.sources.exports import HeaderMismatch, read_export
+from msgpulse.sources.tables import replace_table
 
 
 def _root():
@@ -149,3 +151,33 @@ def test_dashboard_from_stored_mart_matches_and_prunes(spark, sf001):
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
     plan = dashboard.daily_engaged_users(spark, path, start, end)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "inserted_date" in plan
+
+
+def test_retried_load_keeps_its_rows(spark, sf0001):
+    root = _root()
+    loading.message_load(spark, read_export(spark, sf0001, "messages"), root)
+    updates = read_export(spark, sf0001, "message_updates")
+    once = loading.load_new_messages(spark, updates, root, load_id="later").count()
+    assert loading.load_new_messages(spark, updates, root, load_id="later").count() == once
+
+
+def test_changed_file_is_not_taken_for_the_old_one(spark):
+    path = _root()
+    spark.range(5).write.mode("overwrite").parquet(path)
+    file = [f.removeprefix("file://") for f in spark.read.parquet(path).inputFiles()][0]
+    old = loading._fingerprint(spark.read.parquet(path))
+    assert old == loading._fingerprint(spark.read.parquet(path))
+    os.utime(file, (1, 1))
+    assert old != loading._fingerprint(spark.read.parquet(path))
+
+
+def test_replacing_a_table_ignores_the_session_mode(spark):
+    path, key = _root(), "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        for n in (4, 2):
+            replace_table(spark.range(n).withColumn("part", F.col("id")), path, ["part"])
+    finally:
+        spark.conf.set(key, before)
+    assert spark.read.parquet(path).count() == 2
