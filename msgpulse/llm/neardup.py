@@ -88,10 +88,15 @@ def with_signatures(rows: DataFrame, words: int, slots: int = SLOTS) -> DataFram
     return rows.mapInArrow(sign, "id long, n_shingles long, same binary, sig binary")
 
 
+def chunk_ends(distance: int) -> list[int]:
+    """Where chunks begin and end, so many that signatures within the distance differ in one slot at most of some chunk."""
+    chunks = distance // 2 + 1
+    return [SLOTS * k // chunks for k in range(chunks + 1)]
+
+
 def index_entries(sig: str, distance: int) -> Column:
     """Array of index entries: for each chunk and each of its slots, a hash of the chunk without that slot."""
-    chunks = distance // 2 + 1
-    cuts = [SLOTS * k // chunks for k in range(chunks + 1)]
+    cuts = chunk_ends(distance)
     return F.array(*(F.xxhash64(F.lit(slot), F.substring(sig, low + 1, slot - low), F.substring(sig, slot + 2, high - slot - 1))
                      for low, high in zip(cuts, cuts[1:]) for slot in range(low, high)))
 
@@ -118,9 +123,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of an entry's texts from different groups, within the signature distance and of fitting size.
 
-    ``entries`` has key, n (rows of the key), id, n_shingles, sig and group.  Keys
-    with many rows are cut into blocks; each pair of blocks is compared apart."""
+    ``entries`` has key, slot, n (rows of the key), id, n_shingles, sig and group.  Keys
+    with many rows are cut into blocks; each pair of blocks is compared apart.
+    A pair that shares several entries is returned by the first of them only."""
     steps = [(n, allowed_distance(percent, n)) for n in LONGER]
+    cuts = chunk_ends(steps[0][1])
+    chunk = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches):
@@ -138,6 +146,10 @@ def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
                 size, sizes = part["n_shingles"][:, None], b["n_shingles"][None]
                 x, y = np.nonzero((apart <= steps[0][1]) & (part["group"][:, None] != b["group"][None])
                                   & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)))
+                differs = part["sig"][x, :SLOTS] != b["sig"][y, :SLOTS]
+                shared = np.add.reduceat(differs, cuts[:-1], axis=1, dtype=np.int16)[:, chunk] == differs
+                first = shared.argmax(axis=1) == table.column("slot")[0].as_py()
+                x, y = x[first], y[first]
                 for slots, most in steps[1:]:
                     near = (part["sig"][x, :slots] != b["sig"][y, :slots]).sum(axis=1) <= most
                     x, y = x[near], y[near]
@@ -170,10 +182,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = spark.read.parquet(f"{folder}/signatures")
     distinct = (signed.where("same is not null").groupBy("same")
                 .agg(F.min(F.struct("id", "n_shingles", "sig")).alias("r")).select("same", "r.*"))
-    entries = distinct.select("id", "n_shingles", F.explode(index_entries("sig", distance)).alias("key"))
+    entries = distinct.select("id", "n_shingles", F.posexplode(index_entries("sig", distance)).alias("slot", "key"))
     hubs = (entries.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("hub"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
             .where("hub.id < last"))
-    shared = entries.join(hubs, "key").select("key", "n", "id", "n_shingles", "hub")
+    shared = entries.join(hubs, "key").select("key", "slot", "n", "id", "n_shingles", "hub")
     shared.write.parquet(f"{folder}/entries")
     shared = spark.read.parquet(f"{folder}/entries")
     fitting = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
@@ -185,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = spark.read.parquet(f"{folder}/links/pass=1")
     groups = connected_components(first)
     grouped = (shared.where("n > 2").join(groups, "id", "left")
-               .select("key", "n", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
+               .select("key", "slot", "n", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     grouped.join(mixed, "key").write.parquet(f"{folder}/open")
     open_rows = spark.read.parquet(f"{folder}/open")
