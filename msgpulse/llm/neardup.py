@@ -22,8 +22,8 @@ from msgpulse.llm.components import connected_components
 from msgpulse.session import new_work_dir
 
 SLOTS = 40
-#: Candidates that two large groups leave open are first compared over longer signatures, in these steps.
-LONGER = (SLOTS, 256, 1024)
+#: Texts that the first pass leaves open are also compared by one bit of each of so many further minimum hashes.
+BITS = 1024
 #: Chance that a pair exactly at the threshold exceeds the allowed distance.
 MISSED = 1e-3
 #: Rows of an index entry that are compared as one block; larger entries are cut into pairs of blocks.
@@ -31,12 +31,14 @@ BLOCK = 1024
 #: Keys of texts without an id start here, above any real id, so that they never name a group that has one.
 NO_ID = 1 << 62
 
-_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, LONGER[-1], np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, SLOTS + BITS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def allowed_distance(percent: int, slots: int = SLOTS) -> int:
-    """Smallest distance over so many slots that pairs at the threshold exceed with a chance of at most MISSED."""
-    p, above, distance = 1 - percent / 100, 1.0, -1
+def allowed_distance(percent: int, slots: int = SLOTS, differs: float = 1.0) -> int:
+    """Smallest distance over so many slots that pairs at the threshold exceed with a chance of at most MISSED.
+
+    ``differs`` is the chance that a slot shows that its minimum hashes are different."""
+    p, above, distance = (1 - percent / 100) * differs, 1.0, -1
     while above > MISSED:
         distance += 1
         above -= comb(slots, distance) * p ** distance * (1 - p) ** (slots - distance)
@@ -64,23 +66,25 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def signature(runs: np.ndarray, slots: int = SLOTS) -> bytes:
-    """Eight bits of the minimum of each of ``slots`` hash functions over a set."""
+def signature(runs: np.ndarray, bits: int = 0) -> bytes:
+    """Eight bits of the minimum of each of SLOTS hash functions over a set, then one bit of each of ``bits`` further ones."""
+    slots = SLOTS + bits
     least = np.full(slots, ~np.uint64(0))
     for at in range(0, len(runs), 1024):
         mixed = runs[at:at + 1024, None] * _MIX[:slots]
         mixed ^= mixed >> np.uint64(31)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         least = np.minimum(least, mixed.min(axis=0))
-    return (least >> np.uint64(20)).astype(np.uint8).tobytes()
+    shown = (least >> np.uint64(20)).astype(np.uint8)
+    return shown[:SLOTS].tobytes() + np.packbits(shown[SLOTS:] & 1).tobytes()
 
 
-def with_signatures(rows: DataFrame, words: int, slots: int = SLOTS) -> DataFrame:
+def with_signatures(rows: DataFrame, words: int, bits: int = 0) -> DataFrame:
     """(id, text) to (id, n_shingles, same, sig); ``same`` is equal for equal shingle sets and null for empty ones."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingles(text.as_py(), words) for text in batch.column(1))
-            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s, slots)) if len(s) else (0, None, None) for s in sets]
+            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s, bits)) if len(s) else (0, None, None) for s in sets]
             columns = list(zip(*rest, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.binary(), pa.binary()), strict=True))], ["id", "n_shingles", "same", "sig"])
@@ -126,8 +130,8 @@ def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
     ``entries`` has key, slot, n (rows of the key), id, n_shingles, sig and group.  Keys
     with many rows are cut into blocks; each pair of blocks is compared apart.
     A pair that shares several entries is returned by the first of them only."""
-    steps = [(n, allowed_distance(percent, n)) for n in LONGER]
-    cuts = chunk_ends(steps[0][1])
+    most, most_bits = allowed_distance(percent), allowed_distance(percent, BITS, differs=0.5)
+    cuts = chunk_ends(most)
     chunk = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +139,7 @@ def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
             rows = {n: table.column(n).to_numpy() for n in ("own", "id", "n_shingles", "group")}
             if rows["group"].min() == rows["group"].max():
                 continue
-            rows["sig"] = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, LONGER[-1])
+            rows["sig"] = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, SLOTS + BITS // 8)
             i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
             one = rows["own"] == i
             two = one if i == j else ~one
@@ -144,15 +148,14 @@ def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
                 part = {k: v[at:at + 64] for k, v in a.items()}
                 apart = (part["sig"][:, None, :SLOTS] != b["sig"][None, :, :SLOTS]).sum(axis=2, dtype=np.int16)
                 size, sizes = part["n_shingles"][:, None], b["n_shingles"][None]
-                x, y = np.nonzero((apart <= steps[0][1]) & (part["group"][:, None] != b["group"][None])
+                x, y = np.nonzero((apart <= most) & (part["group"][:, None] != b["group"][None])
                                   & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)))
                 differs = part["sig"][x, :SLOTS] != b["sig"][y, :SLOTS]
                 shared = np.add.reduceat(differs, cuts[:-1], axis=1, dtype=np.int16)[:, chunk] == differs
                 first = shared.argmax(axis=1) == table.column("slot")[0].as_py()
                 x, y = x[first], y[first]
-                for slots, most in steps[1:]:
-                    near = (part["sig"][x, :slots] != b["sig"][y, :slots]).sum(axis=1) <= most
-                    x, y = x[near], y[near]
+                near = np.bitwise_count(part["sig"][x, SLOTS:] ^ b["sig"][y, SLOTS:]).sum(axis=1, dtype=np.int16) <= most_bits
+                x, y = x[near], y[near]
                 u, v = part["id"][x], b["id"][y]
                 found = np.unique(np.stack([np.maximum(u, v), np.minimum(u, v)]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
@@ -201,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     grouped.join(mixed, "key").write.parquet(f"{folder}/open")
     open_rows = spark.read.parquet(f"{folder}/open")
-    longer = with_signatures(texts.join(open_rows.select("id").distinct(), "id").select("id", "text"), words, LONGER[-1])
+    longer = with_signatures(texts.join(open_rows.select("id").distinct(), "id").select("id", "text"), words, BITS)
     open_rows = open_rows.join(longer.select("id", "sig"), "id")
     rest = close_pairs(open_rows, percent)
     confirmed(rest, texts, words, percent).write.parquet(f"{folder}/links/pass=2")
