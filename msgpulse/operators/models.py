@@ -2,9 +2,9 @@
 
 * Read propensity: a logistic regression that predicts whether an outbound
   message will be read within seven days, from when and how it was sent and
-  from the recipient's read rate in the training period.  Training uses
-  sends before a time cutoff; later sends are scored, so the result is an
-  honest hold-out.
+  from the recipient's earlier read rate.  The sends are cut by time: the first
+  slice gives the read rates, the second trains the model and the last is
+  scored.  Gaps of seven days keep every outcome inside its own slice.
 * Engagement segments: k-means over standardised per-user activity, reading
   and reply features; Lloyd iterations run until the centres settle.
 """
@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from msgpulse.operators.activity import reply_latency, user_activity_summary
 from msgpulse.operators.metrics import is_engaged, is_inbound, is_outbound
 from msgpulse.session import ensure_checkpoint_dir
 
+# Fitting ends when the optimiser has settled, not after a number of steps.
+UNTIL_SETTLED = 2**31 - 1
+
+PENALTIES = (0.01, 0.1, 1.0, 10.0)
+
 _CATEGORICAL = ("message_type", "source_type", "author_type")
 
 
@@ -46,19 +53,21 @@ def _send_features(sends: DataFrame) -> DataFrame:
     })
 
 
-def read_propensity(dim: DataFrame, holdout_fraction: float = 0.25, days: int = 7,
-                    max_iter: int = 50) -> DataFrame:
+def read_propensity(dim: DataFrame, history_fraction: float = 0.4, holdout_fraction: float = 0.25,
+                    days: int = 7) -> DataFrame:
     """Fit on earlier sends, score later ones: id, inserted_at, read_7d (the
     actual outcome) and read_probability."""
     ensure_checkpoint_dir(dim.sparkSession)
     # Fitting makes several passes; materialise the sends once.
     sends = _send_features(outbound_sends(dim, days)).checkpoint()
-    cutoff = sends.agg(F.percentile_approx(F.unix_micros("inserted_at"), 1.0 - holdout_fraction, 10_000)).scalar()
-    before = F.unix_micros("inserted_at") < cutoff
-    train, test = sends.where(before), sends.where(~before)
-    # Recipient read rate learned from the training period only (smoothed).
-    prior = train.agg(F.avg("read_7d")).scalar()
-    rates = train.groupBy("recipient").agg(F.sum("read_7d").alias("_r"), F.count(F.lit(1)).alias("_n"))
+    at, gap = F.unix_micros("inserted_at"), days * 86_400_000_000
+    fit_from, score_from = (sends.agg(F.percentile_approx(at, share, 10_000)).scalar()
+                            for share in (history_fraction, 1.0 - holdout_fraction))
+    history = sends.where(at < fit_from - gap)
+    train, test = sends.where((at >= fit_from) & (at < score_from - gap)), sends.where(at >= score_from)
+    # Smoothed, so recipients with few earlier sends stay near the overall rate.
+    prior = F.coalesce(history.agg(F.avg("read_7d")).scalar(), F.lit(0.5))
+    rates = history.groupBy("recipient").agg(F.sum("read_7d").alias("_r"), F.count(F.lit(1)).alias("_n"))
     rate = ((F.coalesce("_r", F.lit(0.0)) + prior * 5) / (F.coalesce("_n", F.lit(0)) + 5)).alias("recipient_rate")
 
     def with_rate(df: DataFrame) -> DataFrame:
@@ -69,10 +78,15 @@ def read_propensity(dim: DataFrame, holdout_fraction: float = 0.25, days: int =
               OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in _CATEGORICAL], handleInvalid="keep"),
               VectorAssembler(inputCols=["hour", "weekday", "log_chars", "recipient_rate"]
-                              + [f"{c}_vec" for c in _CATEGORICAL], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="read_7d", maxIter=max_iter, regParam=0.01)]
-    model = Pipeline(stages=stages).fit(with_rate(train).checkpoint())
-    scored = model.transform(with_rate(test))
+                              + [f"{c}_vec" for c in _CATEGORICAL], outputCol="features")]
+    features = Pipeline(stages=stages).fit(with_rate(train))
+    # Cross-validation sets the penalty, so features that tell nothing about reads get no weight.
+    regression = LogisticRegression(featuresCol="features", labelCol="read_7d", maxIter=UNTIL_SETTLED)
+    penalties = ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()
+    loss = MulticlassClassificationEvaluator(labelCol="read_7d", metricName="logLoss")
+    model = CrossValidator(estimator=regression, estimatorParamMaps=penalties, evaluator=loss, numFolds=3, seed=7,
+                           parallelism=len(PENALTIES)).fit(features.transform(with_rate(train)).checkpoint())
+    scored = model.transform(features.transform(with_rate(test)))
     return scored.select("id", "inserted_at", "read_7d",
                          vector_to_array("probability")[1].alias("read_probability"))
 
@@ -100,7 +114,7 @@ def user_features(dim: DataFrame) -> DataFrame:
 FEATURES = ("log_inbound", "log_outbound", "read_share", "log_active_days", "replied_share", "log_reply_s")
 
 
-def engagement_segments(dim: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def engagement_segments(dim: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Users grouped into ``k`` segments by k-means on standardised features;
     iterations stop when the centres move less than the tolerance."""
     ensure_checkpoint_dir(dim.sparkSession)
@@ -108,7 +122,7 @@ def engagement_segments(dim: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled) \
         .transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_SETTLED, tol=1e-6, featuresCol="features",
                    predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(
         "user_address", F.col("segment").cast("int"), *FEATURES,

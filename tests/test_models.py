@@ -1,7 +1,10 @@
 """Model jobs: held-out ranking quality and settled k-means assignments."""
 
+import datetime as dt
+
 import numpy as np
 
+from msgpulse.operators.models import read_propensity
 from msgpulse.plans import analytics
 
 
@@ -17,7 +20,25 @@ def test_read_propensity_is_calibrated_on_later_sends(spark, sf001):
     assert abs(p.mean() - y.mean()) < 0.08
     brier = ((p - y) ** 2).mean()
     baseline = ((y.mean() - y) ** 2).mean()
-    assert brier <= baseline + 0.02
+    assert brier <= baseline + 0.005
+
+
+def test_read_propensity_learns_from_earlier_reads(spark):
+    """Sends made up for the test: half of the recipients read nine messages in ten, the others one."""
+    start = dt.datetime(2025, 3, 1, 12)
+    rows = []
+    for day in range(60):
+        for user in range(30):
+            sent = start + dt.timedelta(days=day, minutes=user)
+            read = (user % 2 == 0) != ((day + user) % 10 == 0)
+            rows.append((day * 30 + user, "outbound", f"{user}", "text", "flow", "bot", "hello", sent,
+                         "read" if read else "delivered", sent + dt.timedelta(hours=1)))
+    dim = spark.createDataFrame(rows, "id long, direction string, masked_addressees string, message_type string, "
+                                "source_type string, author_type string, content string, inserted_at timestamp, "
+                                "last_status string, last_status_timestamp timestamp")
+    scored = read_propensity(dim).collect()
+    assert min(r.inserted_at for r in scored) > start + dt.timedelta(days=40)
+    assert np.mean([(r.read_probability - r.read_7d) ** 2 for r in scored]) < 0.15
 
 
 def test_segments_assign_nearest_centre(spark, sf001):
