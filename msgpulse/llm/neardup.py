@@ -1,6 +1,6 @@
 """Near-duplicate documents: word-shingle similarity found by a multi-index Hamming join.
 
-Every text gets a signature of SLOTS minimum hashes, eight bits each.  Two sets
+Every text gets a signature of SLOTS minimum hashes, sixteen bits each.  Two sets
 of similarity s disagree in about (1 - s) * SLOTS slots.  Signatures are cut into
 so many chunks that any two within the allowed distance agree, up to one slot,
 in at least one chunk (pigeonhole).  Each chunk is therefore indexed once for
@@ -22,26 +22,22 @@ from msgpulse.llm.components import connected_components
 from msgpulse.session import new_work_dir
 
 SLOTS = 40
-#: Texts that the first pass leaves open are also compared by one bit of each of so many further minimum hashes.
-BITS = 1024
 #: Chance that a pair exactly at the threshold exceeds the allowed distance.
 MISSED = 1e-3
 #: Rows of an index entry that are compared as one block; larger entries are cut into pairs of blocks.
-BLOCK = 1024
+BLOCK = 512
 #: Keys of texts without an id start here, above any real id, so that they never name a group that has one.
 NO_ID = 1 << 62
 
-_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, SLOTS + BITS, np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.random.default_rng(7).integers(1 << 62, 1 << 63, SLOTS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def allowed_distance(percent: int, slots: int = SLOTS, differs: float = 1.0) -> int:
-    """Smallest distance over so many slots that pairs at the threshold exceed with a chance of at most MISSED.
-
-    ``differs`` is the chance that a slot shows that its minimum hashes are different."""
-    p, above, distance = (1 - percent / 100) * differs, 1.0, -1
+def allowed_distance(percent: int) -> int:
+    """Smallest distance that pairs at the threshold exceed with a chance of at most MISSED."""
+    p, above, distance = 1 - percent / 100, 1.0, -1
     while above > MISSED:
         distance += 1
-        above -= comb(slots, distance) * p ** distance * (1 - p) ** (slots - distance)
+        above -= comb(SLOTS, distance) * p ** distance * (1 - p) ** (SLOTS - distance)
     return distance
 
 
@@ -66,25 +62,28 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def signature(runs: np.ndarray, bits: int = 0) -> bytes:
-    """Eight bits of the minimum of each of SLOTS hash functions over a set, then one bit of each of ``bits`` further ones."""
-    slots = SLOTS + bits
-    least = np.full(slots, ~np.uint64(0))
+def signature(runs: np.ndarray) -> bytes:
+    """Sixteen bits of the minimum of each of SLOTS hash functions over a set."""
+    least = np.full(SLOTS, ~np.uint64(0))
     for at in range(0, len(runs), 1024):
-        mixed = runs[at:at + 1024, None] * _MIX[:slots]
+        mixed = runs[at:at + 1024, None] * _MIX
         mixed ^= mixed >> np.uint64(31)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         least = np.minimum(least, mixed.min(axis=0))
-    shown = (least >> np.uint64(20)).astype(np.uint8)
-    return shown[:SLOTS].tobytes() + np.packbits(shown[SLOTS:] & 1).tobytes()
+    return (least >> np.uint64(20)).astype(np.uint16).tobytes()
+
 
+def slots(signatures: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """One row of SLOTS numbers for each signature."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, SLOTS)
 
-def with_signatures(rows: DataFrame, words: int, bits: int = 0) -> DataFrame:
+
+def with_signatures(rows: DataFrame, words: int) -> DataFrame:
     """(id, text) to (id, n_shingles, same, sig); ``same`` is equal for equal shingle sets and null for empty ones."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingles(text.as_py(), words) for text in batch.column(1))
-            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s, bits)) if len(s) else (0, None, None) for s in sets]
+            rest = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), signature(s)) if len(s) else (0, None, None) for s in sets]
             columns = list(zip(*rest, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.binary(), pa.binary()), strict=True))], ["id", "n_shingles", "same", "sig"])
@@ -101,10 +100,31 @@ def chunk_ends(distance: int) -> list[int]:
 def index_entries(sig: str, distance: int) -> Column:
     """Array of index entries: for each chunk and each of its slots, a hash of the chunk without that slot."""
     cuts = chunk_ends(distance)
-    return F.array(*(F.xxhash64(F.lit(slot), F.substring(sig, low + 1, slot - low), F.substring(sig, slot + 2, high - slot - 1))
+    return F.array(*(F.xxhash64(F.lit(slot), F.substring(sig, 2 * low + 1, 2 * (slot - low)), F.substring(sig, 2 * slot + 3, 2 * (high - slot - 1)))
                      for low, high in zip(cuts, cuts[1:]) for slot in range(low, high)))
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets reach the similarity."""
+    shared = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(two) - shared)
+
+
+def within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of fitting size whose signatures are within the allowed distance."""
+    most = allowed_distance(percent)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = (slots(batch.column(2)) != slots(batch.column(3))).sum(axis=1) <= most
+            yield batch.select([0, 1]).filter(pa.array(good))
+
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("sig").alias("sig_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("sig").alias("sig_b")), "b")
+            .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+    return both.select("a", "b", "sig_a", "sig_b").mapInArrow(near, "a long, b long")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,53 +134,73 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             for b, own, other in zip(*(batch.column(i) for i in (1, 2, 3)), strict=True):
                 if b != last:
                     last, kept = b, shingles(other.as_py(), words)
-                mine = shingles(own.as_py(), words)
-                shared = len(np.intersect1d(mine, kept, assume_unique=True))
-                good.append(100 * shared >= percent * (len(mine) + len(kept) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(good, pa.bool_())) for i in (0, 1)], ["a", "b"])
+                good.append(similar(shingles(own.as_py(), words), kept, percent))
+            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("own")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
     return both.select("a", "b", "own", "other").mapInArrow(compare, "a long, b long")
 
 
-def close_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of an entry's texts from different groups, within the signature distance and of fitting size.
+def partners(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows of a pair of blocks, the places of the rows to compare each with.
 
-    ``entries`` has key, slot, n (rows of the key), id, n_shingles, sig and group.  Keys
-    with many rows are cut into blocks; each pair of blocks is compared apart.
-    A pair that shares several entries is returned by the first of them only."""
-    most, most_bits = allowed_distance(percent), allowed_distance(percent, BITS, differs=0.5)
+    These are of another group and of fitting size, within the signature distance,
+    and share no earlier index entry, so that two texts meet in one entry only."""
+    most = allowed_distance(percent)
     cuts = chunk_ends(most)
     chunk = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    group, size, own = (table.column(n).to_numpy() for n in ("group", "n_shingles", "own"))
+    if group.min() == group.max():
+        return
+    sig, (i, j, slot) = slots(table.column("sig")), (table.column(n)[0].as_py() for n in ("i", "j", "slot"))
+    one, two = np.flatnonzero(own == i), np.flatnonzero(own == j)
+    for x in one:
+        others = two[two > x] if i == j else two
+        others = others[(group[others] != group[x])
+                        & (100 * np.minimum(size[others], size[x]) >= percent * np.maximum(size[others], size[x]))]
+        differs = sig[others] != sig[x]
+        near = differs.sum(axis=1) <= most
+        others, differs = others[near], differs[near]
+        if len(others):
+            agrees = np.add.reduceat(differs, cuts[:-1], axis=1, dtype=np.int16)[:, chunk] == differs
+            others = others[agrees.argmax(axis=1) == slot]
+        if len(others):
+            yield x, others
+
+
+def links_between_groups(entries: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups with similar texts in a common index entry.
+
+    ``entries`` has key, slot, n (rows of the key), id, n_shingles, sig and group.  Keys
+    with many rows are cut into blocks; each pair of blocks is compared apart.
+    Signatures first tell which rows have a partner at all; only these get their
+    texts and are compared in full.  A pair of blocks returns a link only where it joins
+    two groups not yet joined there, so fewer links than rows, never all pairs."""
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches):
+            found = np.zeros(len(table), bool)
+            for x, others in partners(table, percent):
+                found[x] = found[others] = True
+            if found.any():
+                yield from table.filter(pa.array(found)).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches):
-            rows = {n: table.column(n).to_numpy() for n in ("own", "id", "n_shingles", "group")}
-            if rows["group"].min() == rows["group"].max():
-                continue
-            rows["sig"] = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, SLOTS + BITS // 8)
-            i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-            one = rows["own"] == i
-            two = one if i == j else ~one
-            a, b = ({k: v[m] for k, v in rows.items()} for m in (one, two))
-            for at in range(0, len(a["id"]), 64):
-                part = {k: v[at:at + 64] for k, v in a.items()}
-                apart = (part["sig"][:, None, :SLOTS] != b["sig"][None, :, :SLOTS]).sum(axis=2, dtype=np.int16)
-                size, sizes = part["n_shingles"][:, None], b["n_shingles"][None]
-                x, y = np.nonzero((apart <= most) & (part["group"][:, None] != b["group"][None])
-                                  & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)))
-                differs = part["sig"][x, :SLOTS] != b["sig"][y, :SLOTS]
-                shared = np.add.reduceat(differs, cuts[:-1], axis=1, dtype=np.int16)[:, chunk] == differs
-                first = shared.argmax(axis=1) == table.column("slot")[0].as_py()
-                x, y = x[first], y[first]
-                near = np.bitwise_count(part["sig"][x, SLOTS:] ^ b["sig"][y, SLOTS:]).sum(axis=1, dtype=np.int16) <= most_bits
-                x, y = x[near], y[near]
-                u, v = part["id"][x], b["id"][y]
-                found = np.unique(np.stack([np.maximum(u, v), np.minimum(u, v)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
-
-    return in_block_pairs(entries, BLOCK).mapInArrow(compare, "a long, b long").distinct()
+            ids, group = table.column("id").to_numpy(), table.column("group").to_numpy().copy()
+            sets, links = [shingles(text.as_py(), words) for text in table.column("text")], []
+            for x, others in partners(table, percent):
+                for y in others:
+                    if group[x] != group[y] and similar(sets[x], sets[y], percent):
+                        links.append((ids[x], ids[y]))
+                        group[group == group[y]] = group[x]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*links, strict=True)], ["a", "b"])
+
+    blocks = in_block_pairs(entries, BLOCK)
+    open_rows = blocks.mapInArrow(with_partner, blocks.schema)
+    placed = open_rows.join(texts, "id").select(*blocks.columns, "text").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return placed.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -183,31 +223,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     folder = new_work_dir(spark, "near-duplicates")
     with_signatures(rows, words).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    distinct = (signed.where("same is not null").groupBy("same")
-                .agg(F.min(F.struct("id", "n_shingles", "sig")).alias("r")).select("same", "r.*"))
-    entries = distinct.select("id", "n_shingles", F.posexplode(index_entries("sig", distance)).alias("slot", "key"))
-    hubs = (entries.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("hub"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
-            .where("hub.id < last"))
-    shared = entries.join(hubs, "key").select("key", "slot", "n", "id", "n_shingles", "hub")
-    shared.write.parquet(f"{folder}/entries")
+    (signed.where("same is not null").groupBy("same").agg(F.min(F.struct("id", "n_shingles", "sig")).alias("r"))
+     .select("same", "r.*").write.parquet(f"{folder}/sets"))
+    distinct = spark.read.parquet(f"{folder}/sets")
+    entries = distinct.select("id", F.posexplode(index_entries("sig", distance)).alias("slot", "key"))
+    hubs = (entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
+            .where("hub < last").drop("last"))
+    entries.join(hubs, "key").select("key", "slot", "n", "id", "hub").write.parquet(f"{folder}/entries")
     shared = spark.read.parquet(f"{folder}/entries")
-    fitting = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
-    stars = shared.where("id > hub.id").where(fitting).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    stars = shared.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    within_distance(stars, distinct, percent).write.parquet(f"{folder}/stars")
+    stars = spark.read.parquet(f"{folder}/stars")
     # Only texts that share an entry with another one are read again.
-    (rows.join(shared.select("id").distinct(), "id").dropDuplicates(["id"]).write.parquet(f"{folder}/texts"))
+    rows.join(shared.select("id").distinct(), "id").dropDuplicates(["id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     confirmed(stars, texts, words, percent).write.parquet(f"{folder}/links/pass=1")
-    first = spark.read.parquet(f"{folder}/links/pass=1")
-    groups = connected_components(first)
+    groups = connected_components(spark.read.parquet(f"{folder}/links/pass=1"))
     grouped = (shared.where("n > 2").join(groups, "id", "left")
-               .select("key", "slot", "n", "id", "n_shingles", F.coalesce("component", "id").alias("group")))
+               .select("key", "slot", "n", "id", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    grouped.join(mixed, "key").write.parquet(f"{folder}/open")
-    open_rows = spark.read.parquet(f"{folder}/open")
-    longer = with_signatures(texts.join(open_rows.select("id").distinct(), "id").select("id", "text"), words, BITS)
-    open_rows = open_rows.join(longer.select("id", "sig"), "id")
-    rest = close_pairs(open_rows, percent)
-    confirmed(rest, texts, words, percent).write.parquet(f"{folder}/links/pass=2")
+    open_rows = grouped.join(mixed, "key").join(distinct.select("id", "n_shingles", "sig"), "id")
+    links_between_groups(open_rows, texts, words, percent).write.parquet(f"{folder}/links/pass=2")
     second = spark.read.parquet(f"{folder}/links/pass=2")
     linked = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(second))
     named = (distinct.select("same", "id").join(linked, "id", "left")
