@@ -1,11 +1,11 @@
 """Judging urls by host rules and by a tree of path templates for each host.
 
 Paths are generalised segment by segment.  Segments that look like numbers, keys
-or dates become wildcards at once.  Below a template, segments that are too many
-or too rare to be sections of the site are merged into one wildcard branch, and
-so are sections whose labelled urls are statistically alike.  A template is
-rejected when too many of its labelled urls are bad; the share is smoothed, so a
-few labels reject nothing.
+or dates become wildcards at once.  Sections of a site are merged only with their
+like: those without any label, those labelled good throughout, and those labelled
+bad throughout.  All others keep their names, however small they are, so no url is
+judged by the labels of another section.  A template is rejected when too many of
+its labelled urls are bad; the share is smoothed, so a few labels reject nothing.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from msgpulse.session import new_work_dir
 
 #: Segments of a path that form the tree; what follows is one last wildcard.
 DEPTH = 4
-#: A section of a site holds at least this share of the urls below its template, and at least so many urls.
-SECTION, LEAST = 0.02, 5
 #: Share of bad urls where nothing is known, and its weight in urls.
 PRIOR, SMOOTHING = 0.1, 5.0
-#: A section is kept apart from its siblings if its share of bad urls differs by so many standard errors.
-APART = 2.0
 #: Share of bad urls from which on a template is rejected.
 REJECT = 0.6
 ANY = "*"
+#: Merged sections: without labels, all good, all bad. No path holds a hash, so no section has such a name.
+UNKNOWN, GOOD, BAD = "*#unknown", "*#good", "*#bad"
 
 
 def host(url: Column) -> Column:
@@ -65,16 +63,13 @@ def path_templates(urls: DataFrame) -> DataFrame:
     and ``bad``.  One level of the tree is settled at a time, from sums over its
     branches: a host with very many urls or sections is never gathered."""
     spark, folder = urls.sparkSession, new_work_dir(urls.sparkSession, "url-templates")
-    tree, known = urls.withColumn("template", F.lit("")), F.greatest("labelled", F.lit(1))
+    tree, labelled = urls.withColumn("template", F.lit("")), F.col("labelled")
     for level in range(DEPTH):
         here = tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         branches = here.groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "bad")))
-        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all"), (F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("rate"))
-        error = F.sqrt((F.col("rate") * (1 - F.col("rate")) + 0.01) / known)
-        differs = (F.col("labelled") == 0) | (F.abs(F.col("bad") / known - F.col("rate")) > APART * error)
-        section = (F.col("n") >= F.greatest(F.lit(LEAST), SECTION * F.col("all"))) & differs
-        settled = branches.join(parents, ["host", "template"]).select("host", "template", "segment", F.when(
-            F.col("segment") == "", "").when(section, F.concat(F.lit("/"), "segment")).otherwise(f"/{ANY}").alias("branch"))
+        name = (F.when(labelled == 0, UNKNOWN).when((labelled == F.col("n")) & (F.col("bad") == 0), GOOD)
+                .when(F.col("bad") == F.col("n"), BAD).otherwise(F.col("segment")))
+        settled = branches.select("host", "template", "segment", F.when(F.col("segment") == "", "").otherwise(F.concat(F.lit("/"), name)).alias("branch"))
         (here.join(settled, ["host", "template", "segment"]).withColumn("template", F.concat("template", "branch"))
          .select("host", "segments", "n", "labelled", "bad", "template").write.parquet(f"{folder}/level={level}"))
         tree = spark.read.parquet(f"{folder}/level={level}")

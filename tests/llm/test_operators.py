@@ -152,6 +152,15 @@ def test_url_rules_and_templates(spark):
     assert rows[52].rule == rows[53].rule == "com/" and rows[3].bad_share > urls.REJECT
 
 
+def test_url_sections_are_judged_by_their_own_labels(spark):
+    rules = [("block", "net", "/es/"), ("block", "net", "/fr/"), ("allow", "org", "/ok/"), ("block", "org", "/spam/1")]
+    paths = [*(f"a.net/{s}/{i}" for s in ("es", "fr") for i in range(100)), *(f"a.net/de/{i}" for i in range(3)),
+             *(f"b.org/ok/{i}" for i in range(600)), *(f"b.org/spam/{i}" for i in range(10, 21))]
+    pages = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    blocked = {paths[r.page_id] for r in urls.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {p for p in paths if re.search("/(es|fr|spam)/", p)}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, f"the {prose(9)}" if i % 4 else f"der {prose(9)}", "en" if i % 4 else "de") for i in range(400)] + [(None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
