@@ -26,8 +26,8 @@ from msgpulse.session import new_work_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def vocabulary(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary file (JSON), without its special tokens.
+def vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and ids of a byte-level BPE vocabulary file (JSON), and its added tokens, which texts hold as they are.
 
     The file writes every byte as one printable character: printable bytes as
     themselves, the others as the characters from 256 on."""
@@ -36,8 +36,8 @@ def vocabulary(path: str) -> dict[bytes, int]:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
     byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {t["content"] for t in content.get("added_tokens", [])}
-    return {bytes(map(byte.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+    return {bytes(map(byte.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in added}, added
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_id: int = 2,
@@ -53,11 +53,12 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 10
     names = [id_col, "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=vocabulary(path), special_tokens={})
+        ranks, added = vocabulary(path)
+        coder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             out: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(coder.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(coder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
                 starts = [0, *ends][:-1]
                 out += ((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(starts, ends, strict=True)))

@@ -3,12 +3,15 @@
 Addresses, numbers, insults and chat turns in this file are invented for the tests."""
 
 import hashlib
+import os
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from msgpulse.llm import chat, fingerprints, mixing, neardup, packing, pii, quality, toxicity, urls, vectors
 from msgpulse.llm.components import connected_components
@@ -95,6 +98,15 @@ def test_packing_keeps_every_token(docs):
     assert len({r.doc_id for r in rows}) == 11 and len(sequences) <= -(-total // 64) + 2
 
 
+def test_added_tokens_have_their_own_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "one <|endoftext|>two<|endoftext|><|endoftext |>\n"  # made up for the test
+    ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+    row = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).first()
+    assert ids.count(50256) == 2
+    assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_fullest_combination():
     for _ in range(50):
         counts = {int(k): int(RNG.integers(1, 4)) for k in RNG.integers(1, 40, 4)}
