@@ -180,3 +180,14 @@ def test_mix_reaches_targets(spark):
     german = found[found.doc_id % 4 == 0]
     assert len(found) == 401 and found.rate.min() >= 0.9
     assert abs((german.tokens * german.copies).sum() / (found.tokens * found.copies).sum() - 0.5) < 0.05
+
+
+def test_tokens_are_estimated_alike_in_all_languages(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").where("text is not null")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = mixing.with_tokens(rows.withColumn("_words", mixing.words("text"))).toPandas()
+    found["exact"] = [len(e.ids) for e in tokenizer.encode_batch(found.text.tolist(), add_special_tokens=False)]
+    sums = found.groupby("lang")[["tokens", "exact"]].sum()
+    assert len(sums) == 4 and (sums.tokens / sums.exact - 1).abs().max() < 0.08
+    unbroken = spark.createDataFrame([("x1" * 500,), (" ",), (None,)], "text string").withColumn("_words", mixing.words("text"))
+    assert [r.tokens > 100 for r in mixing.with_tokens(unbroken).collect()] == [True, False, False]
