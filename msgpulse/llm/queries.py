@@ -6,9 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from msgpulse.llm import chat, fingerprints, mixing, neardup, packing, pii, quality, toxicity, urls, vectors
+from msgpulse.llm import chat, fingerprints, merkle, mixing, neardup, packing, pii, quality, topk, toxicity, urls, vectors, whitening
 from msgpulse.llm.training import agreed_labels
-from msgpulse.session import export_path
+from msgpulse.session import export_path, new_work_dir
 
 SEQUENCE_LENGTH = 1024
 #: A text counts as good, or as toxic, from this score on.
@@ -101,3 +101,43 @@ def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to use each document so that the languages reach their target shares of tokens."""
     docs = read(spark, base_dir, "documents")
     return mixing.mix(docs, docs.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_TARGETS)
+
+
+def sound_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings whose vector is there and holds finite numbers only, as doubles."""
+    rows = read(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("embedding is not null")
+    return rows.where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, each scaled to variance 1."""
+    vectors = sound_vectors(spark, base_dir).select("vec_id", F.transform("embedding", lambda c: F.floor(1024 * c) + 100_000).alias("x"))
+    model, folder = whitening.fit_whitening(vectors, "x", 8), new_work_dir(spark, "whitened")
+    if model is None:
+        return vectors.select("vec_id", *(F.lit(0).cast(kind).alias(name) for name, kind in (
+            ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double")))).limit(0)
+    whitening.whitened(vectors, model).drop("x").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    error = whitening.identity_error(rows, "whitened")
+    shares = F.array(*(F.lit(float(v / model.trace)) for v in model.values))
+    return (rows.select("vec_id", F.posexplode("whitened").alias("_at", "whitened"), "deviation")
+            .select("vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("_at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, and a drill: about a seventh of the rows is checked after a change to n_chars."""
+    docs = read(spark, base_dir, "documents")
+    changed = (F.col("n_chars").cast("decimal(20,0)") + 1).alias("n_chars")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.when(fold("doc_id", 7) == 0, merkle.row_digest(*(changed if c is values[3] else c for c in values)))
+    rows = merkle.manifest(docs.select("doc_id", "lang", merkle.row_digest(*values).alias("leaf"), tampered.alias("changed")))
+    return (rows.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner product, in steps of 1/256."""
+    vectors = sound_vectors(spark, base_dir).select("vec_id", F.transform("embedding", lambda c: F.floor(256 * c)).alias("vector"))
+    return topk.largest_products(vectors.where("vec_id % 50 = 0"), vectors, 5)
