@@ -2,7 +2,8 @@
 
 For each dimension, the candidates of a block stand in the order of their component.
 A query reads all these lists from the end that suits the sign of its own
-component.  What it has read bounds every candidate's score from below and above.
+component, equally far.  What it has read bounds every candidate's score from below
+and above; for many queries at a time these bounds are two matrix products.
 Once no candidate that was never met can reach the k-th best lower bound, reading
 stops, and the scores of those still in question are worked out in full.
 """
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from msgpulse.session import new_work_dir
 
-#: Candidates whose sorted lists are held at once.
-BLOCK = 4096
+#: Candidates whose sorted lists are held at once, and queries that read them together.
+BLOCK, TOGETHER = 4096, 256
 #: Components sent to every task at once, as 8-byte numbers: 32 MB. More queries are answered in several passes.
 SENT = 1 << 22
 #: Up to this size, sums of products are exact in double precision.
@@ -31,47 +32,48 @@ class Lists:
     """Sorted lists over a block of candidates."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.values = vectors.astype(float)
-        rising = np.argsort(self.values, axis=0, kind="stable").T
-        #: By direction (0 falling, 1 rising) and dimension: candidates in reading order, and their components.
-        self.order = np.stack([rising[:, ::-1], rising])
-        self.read = np.take_along_axis(self.values.T[None], self.order, axis=2)
+        self.ids, self.vectors, self.values = ids, vectors, vectors.astype(float)
+        self.lists = np.sort(self.values, axis=0)
 
     def scores(self, at: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Exact inner products of some candidates; those beyond 64 bits become the nearest number that fits."""
-        size = max(query.shape[0], 1) * np.abs(query.astype(float)).max(initial=0) * np.abs(self.values[at]).max(initial=0)
+        size = len(query) * np.abs(query.astype(float)).max(initial=0) * np.abs(self.values[at]).max(initial=0)
         if size < EXACT:
             return (self.values[at] @ query.astype(float)).astype(np.int64)
         found = self.vectors[at].astype(object) @ query.astype(object)
         return np.array([min(max(int(x), -(1 << 63)), (1 << 63) - 1) for x in found], np.int64)
 
-    def best(self, query: np.ndarray, own: int, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of all candidates that may be among the k best and reach ``floor``; ``own`` is left out."""
-        used = np.flatnonzero(query)
-        weight = query[used].astype(float)
-        way, n = (weight < 0).astype(int), len(self.ids)
-        others = self.ids != own
-        slack = 1e-12 * n + 1e-12 * float(np.abs(weight) @ np.abs(self.values[:, used]).max(axis=0, initial=0)) if len(used) else 0.0
-        worst = weight * self.read[way, used, -1]
-        depth = max(n // 32, min(n, 2 * k))
-        while True:
-            depth = min(depth, n)
-            met = self.order[way, used, :depth].ravel()
-            last = weight * self.read[way, used, depth - 1]
-            parts = weight[:, None] * self.read[way, used, :depth]
-            # Every list not yet read for a candidate adds at least its last component, and at most the one just read.
-            low = worst.sum() + np.bincount(met, (parts - worst[:, None]).ravel(), n)
-            high = last.sum() + np.bincount(met, (parts - last[:, None]).ravel(), n)
-            low, high = np.clip(low, *LIMITS), np.clip(high, *LIMITS)
-            reached = low[others]
-            if len(reached) > k:
-                floor = max(floor, np.partition(reached, -k)[-k] - slack)
-            if depth == n or last.sum() + slack < floor:
-                break
-            depth *= 2
-        open_ = np.flatnonzero(others & (high + slack >= floor))
-        return self.scores(open_, query), self.ids[open_]
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is known after reading ``depth`` entries from both ends of every list.
+
+        Returns the last components read, then each candidate's components as if those
+        not read yet were as good as possible, and as bad as possible.  In all three the
+        first half serves positive components of a query, the second half negative ones."""
+        x, top, bottom = self.values, self.lists[-depth], self.lists[depth - 1]
+        best = np.hstack([np.maximum(x, top), np.minimum(x, bottom)])
+        least = np.hstack([np.where(x >= top, x, self.lists[0]), np.where(x <= bottom, x, self.lists[-1])])
+        return np.r_[top, bottom], best, least
+
+    def search(self, owns: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its number, and scores and ids of all candidates that may be among its k best.
+
+        Candidates below the query's floor are left out, and so are those with its own id."""
+        parts = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float)
+        slack = 1e-12 * (1 + np.abs(parts).sum(axis=1) * np.abs(self.values).max(initial=0))
+        size, live, floors = len(self.ids), np.arange(len(queries)), floors.copy()
+        depth = max(size // 4, 1)
+        while len(live):
+            depth = min(depth, size)
+            last, best, least = self.read(depth)
+            own = owns[live, None] == self.ids
+            high, low = (np.where(own, -np.inf, np.clip(parts[live] @ known.T, *LIMITS)) for known in (best, least))
+            if size > k:
+                floors[live] = np.maximum(floors[live], np.partition(low, -k, axis=1)[:, -k] - slack[live])
+            over = (parts[live] @ last + slack[live] < floors[live]) | (depth == size)
+            for i in np.flatnonzero(over):
+                at = np.flatnonzero((high[i] + slack[live[i]] >= floors[live[i]]) & ~own[i])
+                yield live[i], self.scores(at, queries[live[i]]), self.ids[at]
+            live, depth = live[~over], depth * 2
 
 
 def first(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,10 +121,13 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 5, id_c
                     vectors = batch.column("vector").take(pa.array(at)).flatten().to_numpy().reshape(len(at), size)
                     for start in range(0, len(at), BLOCK):
                         lists = Lists(ids[at][start:start + BLOCK], vectors[start:start + BLOCK])
-                        for i, (own, query) in enumerate(zip(*sent.value[size], strict=True)):
-                            scores, found = best[size, i]
-                            more = lists.best(query, own, k, float(scores[-1]) if len(scores) == k else -np.inf)
-                            best[size, i] = first(np.r_[scores, more[0]], np.r_[found, more[1]], k)
+                        for turn in range(0, len(sent.value[size][0]), TOGETHER):
+                            owns, asked = (x[turn:turn + TOGETHER] for x in sent.value[size])
+                            known = [best[size, turn + i][0] for i in range(len(owns))]
+                            floors = np.array([float(s[-1]) if len(s) == k else -np.inf for s in known])
+                            for i, scores, found in lists.search(owns, asked, k, floors):
+                                before = best[size, turn + i]
+                                best[size, turn + i] = first(np.r_[before[0], scores], np.r_[before[1], found], k)
             for size, (ids, _) in sent.value.items():
                 found = [best[size, i] for i in range(len(ids))]
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(s) for s, _ in found])), pa.array(np.concatenate([x for _, x in found])),
