@@ -9,22 +9,28 @@ its lengths last.  Pieces take their places by their rank among those of equal l
 
 from __future__ import annotations
 
-import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
 from msgpulse.session import new_work_dir
 
 #: How the tokenizer's texts are split before byte pairs are merged.
+#: Its search steps back through white space, which fails on a run of about a million characters.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts with so much white space in a row are left to the slower tokenizers library, which gives equal ids.
+RUN = re.compile(r"\s{100000}")
+
 
 def vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Byte strings and ids of a byte-level BPE vocabulary file (JSON), and its added tokens, which texts hold as they are.
@@ -55,10 +61,17 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 10
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, added = vocabulary(path)
         coder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        slow = cache(lambda: Tokenizer.from_file(path))
+
+        def encoded(text: str) -> np.ndarray:
+            if len(text) >= 100_000 and RUN.search(text):
+                return np.array(slow().encode(text, add_special_tokens=False).ids, np.uint32)
+            return coder.encode_to_numpy(text, allowed_special="all")
+
         for batch in batches:
             out: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(coder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoded(text.as_py() or ""), end_id).astype("<u4")
                 ends = range((len(ids) - 1) % length + 1, len(ids) + 1, length)
                 starts = [0, *ends][:-1]
                 out += ((key, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(starts, ends, strict=True)))

@@ -58,7 +58,7 @@ BASE = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda v: F.length(digits(v)).between(8, 15)),
 )
 LOOSE = (
-    Kind("secret", r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\x20?[=:]\x20?[\"']?[A-Za-z0-9+/_=-]{12,200}", "", lambda v: F.lit(True)),
+    Kind("secret", r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\x20?[=:]\x20?[\"']?(?=[A-Za-z0-9+/_=.-]{12})[A-Za-z0-9+/_=-]++(?:\.[A-Za-z0-9+/_=-]++)*+", "", lambda v: F.lit(True)),
     Kind("written_email", r"(?i)\b[A-Za-z0-9._%+-]{1,64}\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{1,63}(?:(?:\x20?[(\[]\x20?dot\x20?[)\]]\x20?|\.)[A-Za-z0-9-]{1,63}){1,5}", "", lambda v: F.lit(True)),
     Kind("number", r"(?<![0-9])[0-9]{9,19}(?![0-9])", "", lambda v: F.lit(True)),
     Kind("grouped_number", r"(?<![0-9+])[(]?[0-9]{2,5}[)]?(?:[\x20./-]{1,2}[(]?[0-9]{2,5}[)]?){1,5}(?![0-9])", "", lambda v: F.lit(True)),
@@ -79,6 +79,13 @@ def running_totals(lengths: Column) -> Column:
             p, lambda x, i: F.transform(F.slice(x, F.lit(1), F.size(x) - 1), lambda y: y + F.get(before, i))))))))
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, with so many underscores added that no column of the table has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def matches(text: Column, kind: Kind) -> Column:
     """All matches from left to right: the text since the one before (``gap``), ``value``, and what follows (``after``)."""
     gaps = F.split(text, kind.pattern, -1)
@@ -127,7 +134,7 @@ FORMATS = {
     ("number", 0): ("20DD0DDDDDDD", "20DD1D0DDDDDDD", "1DDDDDDDDD000", "DDD000000", "97DDDDDDDDDDD"),
     ("grouped_number", 1): ("(DDD) DDD-DDDD", "DDD-DDD-DDDD", "DDD-DD-DDDD", "0DDD DDD DDDD", "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD"),
     ("grouped_number", 0): ("20DD-0D-1D", "1D.0D.20DD", "0D/1D/19DD", "19DD-20DD", "DD-DD", "DDD-DDD", "DD.DD", "DD DDD", "DD 20DD", "20DD-0D-0D 1D", "DD DD DD", "978-DD-DDD-DDDD"),
-    ("secret", 1): ('token = "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH', "api_key=HHHHHHHHHHHHHHHHHHHHHHHHLLLL", "password: LLLDLLLDLLDDLL", 'secret="DLLLDLLDLLLDLLLDLLDL'),
+    ("secret", 1): ('token = "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH', "api_key=HHHHHHHHHHHHHHHHHHHHHHHHLLLL", "password: LLLDLLLDLLDDLL", 'secret="DLLLDLLDLLLDLLLDLLDL', "token=HLHHLLHHLHLHLL.HHLLHLHHLLLHHLHHLLHHHLHHL.HLHHLHHLLHH", "token: " + "H" * 300),
     ("secret", 0): ("password: LLLLLLLLLLLLLL", "token = LLLLLLLL_LLLLLLL", "secret: LLLLLLLLLLLLL-LLLLL"),
     ("written_email", 1): ("LLLL.LLLLL (at) LLLLLL (dot) LLL", "LLLLDD[at]LLLLLLL.LLL", "LLLLLL (at) LLLLL.LL"),
     ("written_email", 0): ("LLL (at) DD.DD", "LLLLL (at) D.D"),
@@ -222,9 +229,10 @@ def rewritten(docs: DataFrame, text_col: str, kind: Kind, judge: Judge, write: C
     def piece(m: Column) -> Column:
         return F.concat(m["gap"], F.when(accepted(kind, judge, m), write(m["value"])).otherwise(m["value"]))
 
-    found = docs.withColumns({"_found": matches(F.col(text_col), kind), "_rest": F.element_at(F.split(text_col, kind.pattern, -1), -1)})
-    text = F.concat(F.array_join(F.transform("_found", piece), ""), "_rest")
-    return found.withColumn(text_col, F.when(F.size("_found") > 0, text).otherwise(F.col(text_col))).drop("_found", "_rest")
+    found, rest = unused(docs, "_found"), unused(docs, "_rest")
+    rows = docs.withColumns({found: matches(F.col(text_col), kind), rest: F.element_at(F.split(text_col, kind.pattern, -1), -1)})
+    text = F.concat(F.array_join(F.transform(found, piece), ""), rest)
+    return rows.withColumn(text_col, F.when(F.size(found) > 0, text).otherwise(F.col(text_col))).drop(found, rest)
 
 
 def find_personal_data(docs: DataFrame, judge: Judge, text_col: str = "text") -> DataFrame:
@@ -232,23 +240,25 @@ def find_personal_data(docs: DataFrame, judge: Judge, text_col: str = "text") ->
 
     Both are arrays of (kind, start, end), end exclusive, ordered by kind as
     listed in BASE and LOOSE and then by start.  Looser candidates are sought in the
-    text outside the strict spans.  A null text counts as empty and has none.
+    text outside the strict spans.  A null text counts as empty and has none; repeated rows each get their spans, and an
+    empty table gives an empty result.
     All columns stay; existing ones named ``base`` or ``found`` are replaced."""
+    opened, held = unused(docs, "_open"), {k.name: unused(docs, f"_{k.name}") for k in (*BASE, *LOOSE)}
+
     def spans(kind: Kind) -> Column:
-        kept = F.filter(located(F.col(f"_{kind.name}")), lambda m: accepted(kind, judge, m))
+        kept = F.filter(located(F.col(held[kind.name])), lambda m: accepted(kind, judge, m))
         return F.transform(kept, lambda m: F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
-    marked = docs.withColumn("_open", F.coalesce(text_col, F.lit("")))
-    marked = marked.withColumns({f"_{k.name}": matches(F.col("_open"), k) for k in BASE})
-    marked = reduce(lambda d, k: rewritten(d, "_open", k, judge, lambda v: F.repeat(F.lit("\x01"), F.length(v))), BASE, marked)
-    marked = marked.withColumns({f"_{k.name}": matches(F.col("_open"), k) for k in LOOSE})
-    return (marked.withColumns({"base": F.concat(*map(spans, BASE)), "found": F.concat(*map(spans, LOOSE))})
-            .drop("_open", *(f"_{k.name}" for k in (*BASE, *LOOSE))))
+    marked = docs.withColumn(opened, F.coalesce(text_col, F.lit("")))
+    marked = marked.withColumns({held[k.name]: matches(F.col(opened), k) for k in BASE})
+    marked = reduce(lambda d, k: rewritten(d, opened, k, judge, lambda v: F.repeat(F.lit("\x01"), F.length(v))), BASE, marked)
+    marked = marked.withColumns({held[k.name]: matches(F.col(opened), k) for k in LOOSE})
+    return marked.withColumns({"base": F.concat(*map(spans, BASE)), "found": F.concat(*map(spans, LOOSE))}).drop(opened, *held.values())
 
 
 def redact(docs: DataFrame, judge: Judge, text_col: str = "text") -> DataFrame:
     """Replaces personal data in the text by its kind in angle brackets, such as <email>.
 
     Kinds are replaced one after the other, the strict ones first, so overlapping
-    spans are covered once.  A null text stays null; all other columns stay as they are."""
+    spans are covered once.  A null text stays null, repeated rows stay repeated, an empty table stays empty, and all other columns stay as they are."""
     return reduce(lambda d, k: rewritten(d, text_col, k, judge, lambda v: F.lit(f"<{k.name}>")), (*BASE, *LOOSE), docs)

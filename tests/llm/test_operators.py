@@ -107,6 +107,14 @@ def test_added_tokens_have_their_own_ids(spark):
     assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
 
 
+def test_long_runs_of_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [f"a{c * 1_100_000}b <|endoftext|>" for c in (" ", "\n", "\t ")]  # made up for the test
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, length=1 << 22).collect()
+    exact = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert [r.ids_crc32 for r in sorted(rows)] == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in exact]
+
+
 def test_fullest_combination():
     for _ in range(50):
         counts = {int(k): int(RNG.integers(1, 4)) for k in RNG.integers(1, 40, 4)}
@@ -138,6 +146,14 @@ def test_personal_data(spark):
     assert hidden[2] is None and hidden[3] == "9 " * 9000 and "2024-05-06; page 12-14" in hidden[1] and not re.search("4111|@|10.0", hidden[1])
 
 
+def test_long_and_dotted_secrets_are_redacted_whole(spark):
+    # Keys made up for the test.
+    long, parts = "k3Y9" * 75, f"{'aB3x' * 9}.{'Zq81' * 30}.{'m0Pd' * 11}"
+    rows = spark.createDataFrame([(1, f"api_key={long} end", "a", "b"), (2, f'token = "{parts}".', "a", "b")], "doc_id long, text string, _found string, _REST string")
+    hidden = pii.redact(rows, pii.train_judge(spark)).collect()
+    assert [r.text for r in sorted(hidden)] == ["<secret> end", '<secret>".'] and all(r[2:] == ("a", "b") for r in hidden)
+
+
 def test_toxicity_finds_unseen_spellings():
     labels = RNG.integers(0, 2, 400)
     texts = [f"{prose(40)} {'blockhead' if y else ''} {prose(5)}" for y in labels]
