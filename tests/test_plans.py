@@ -28,5 +28,5 @@ def test_latest_status_limits_before_the_shuffle(spark, sf0001):
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
     p = plan(core.latest_status_time(spark, sf0001))
-    assert "ReadSchema: struct<timestamp:string,uuid:string,message_uuid:string,status:string>" in p or \
-        "message_uuid" in p
+    read = [line for line in p.splitlines() if "ReadSchema" in line]
+    assert read and not any(c in line for line in read for c in ("number_id", "message_id", "updated_at"))

@@ -40,11 +40,6 @@ def test_bucketed_flags_equal_plain_window(spark, seed):
     a = dedup.staging_messages(m, method="bucketed")
     b = dedup.staging_messages(m, method="window")
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-    kept = dedup.kept_messages(a).where(F.col("inserted_at").isNotNull())
-    w = Window.partitionBy("content").orderBy("inserted_at", "id", "uuid")
-    gaps = kept.select((F.unix_micros("inserted_at") - F.unix_micros(F.lag("inserted_at").over(w))).alias("g"))
-    # Kept rows can still be close (chains), so only check flags never exceed rows.
-    assert gaps.count() <= a.count()
 
 
 @pytest.mark.parametrize("seed", [4, 5])
@@ -131,11 +126,11 @@ def test_top_by_count_keeps_ties(spark):
     assert got == [("0", 1), ("1", 1), ("2", 3), ("3", 3), ("4", 3)]
 
 
-@pytest.mark.parametrize("accuracy", [20, 1000])
-def test_exact_percentiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("seed", [20, 1000])
+def test_exact_percentiles_match_numpy(spark, seed):
     import numpy as np
     from msgpulse.operators.quantiles import exact_percentiles
-    rnd = random.Random(accuracy)
+    rnd = random.Random(seed)
     rows = []
     for g, n in enumerate([1, 2, 7, 45, 400, 3000]):
         for _ in range(n):
@@ -143,7 +138,7 @@ def test_exact_percentiles_match_numpy(spark, accuracy):
         rows.append((g, None))
     df = spark.createDataFrame(rows, "g int, v double")
     got = {r.g: (r.n, r.p50, r.p90) for r in
-           exact_percentiles(df, ["g"], "v", (0.5, 0.9), ("p50", "p90"), "n", accuracy=accuracy).collect()}
+           exact_percentiles(df, ["g"], "v", (0.5, 0.9), ("p50", "p90"), "n").collect()}
     for g in got:
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g][0] == len(vals)
