@@ -125,21 +125,24 @@ def duplicate_chains(staged: DataFrame, seconds: float = 60.0) -> DataFrame:
         seconds_between("last_inserted_at", "_start.inserted_at").alias("span_seconds"))
 
 
-def collapsed_recipients(staged: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
-    """Per duplicate chain: how many other recipients and senders its repeats
-    carried.  Because repeats are matched on content alone, a bulk send to many
-    users keeps one message; this shows who the dropped rows were addressed to.
+def with_chain_start(staged: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
+    """Rows with a time, each with its chain's first row: the last kept row at or before it.
 
-    Each repeat learns its chain start (the last kept row at or before it) from
-    the ordered scan, then chains are grouped with two-level distinct counts."""
-    timed = staged.where(F.col("inserted_at").isNotNull())
-    marked = ordered_scan(
-        timed, keys=["content"], order=list(CONTENT_ORDER),
+    Adds start_id, start_inserted_at, start_uuid, start_masked_addressees and start_masked_from_addr."""
+    return ordered_scan(
+        staged.where(F.col("inserted_at").isNotNull()), keys=["content"], order=list(CONTENT_ORDER),
         bucket=time_bucket("inserted_at", bucket_seconds),
         marker=~F.col("is_duplicate"),
         marker_values=["id", "inserted_at", "uuid", "masked_addressees", "masked_from_addr"],
         marker_prefix="start_",
     )
+
+
+def collapsed_recipients(staged: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
+    """Per duplicate chain: how many other recipients and senders its repeats
+    carried.  Because repeats are matched on content alone, a bulk send to many
+    users keeps one message; this shows who the dropped rows were addressed to."""
+    marked = with_chain_start(staged, bucket_seconds)
     repeats = marked.where(F.col("is_duplicate"))
     other_to = F.when(F.col("masked_addressees") != F.col("start_masked_addressees"), F.col("masked_addressees"))
     other_from = F.when(F.col("masked_from_addr") != F.col("start_masked_from_addr"), F.col("masked_from_addr"))

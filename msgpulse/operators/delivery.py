@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgpulse.functions.time import day_bucket, seconds_between, time_bucket
-from msgpulse.operators.dedup import kept_messages
+from msgpulse.functions.time import day_bucket, engagement_deadline, seconds_between, time_bucket
+from msgpulse.operators.dedup import kept_messages, with_chain_start
 from msgpulse.operators.marts import null_key_salt
 from msgpulse.operators.metrics import is_outbound
 from msgpulse.operators.ordered import ordered_scan
@@ -14,6 +14,9 @@ from msgpulse.operators.quantiles import exact_percentiles
 from msgpulse.schemas import ALLOWED_STATUSES
 from msgpulse.session import ensure_checkpoint_dir
 
+# Size of the quantile sketches: a few ten kilobytes for each day and delay.
+SKETCH_K = 2000
+
 
 def _is(status: str):
     return F.coalesce(F.col("status") == F.lit(status), F.lit(False))
@@ -48,15 +51,36 @@ def status_transition_counts(pairs: DataFrame, bucket_hours: float = 24.0) -> Da
                    .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def delivery_latency_percentiles(pivot: DataFrame, staged_messages: DataFrame) -> DataFrame:
-    """Per day of sending: exact median and 90th percentile of send-to-delivery
-    and delivery-to-read delays (linear interpolation)."""
+def daily_delays(pivot: DataFrame, staged_messages: DataFrame) -> DataFrame:
+    """Per message: its day of sending, and seconds from sending to delivery (``dd``) and from delivery to reading (``rd``)."""
     sent_at = (kept_messages(staged_messages).where(F.col("inserted_at").isNotNull() & F.col("uuid").isNotNull())
                .groupBy("uuid").agg(F.min("inserted_at").alias("sent_at")))
-    rows = pivot.join(sent_at, pivot["message_uuid"] == sent_at["uuid"]).select(
+    return pivot.join(sent_at, pivot["message_uuid"] == sent_at["uuid"]).select(
         day_bucket("sent_at").alias("day"),
         seconds_between("first_delivered_at", "first_sent_at").alias("dd"),
         seconds_between("first_read_at", "first_delivered_at").alias("rd"))
+
+
+def delivery_latency_percentiles_approx(pivot: DataFrame, staged_messages: DataFrame, k: int = SKETCH_K) -> DataFrame:
+    """Per day of sending: estimated median and 90th percentile of both delays.
+
+    Every task sends one small sketch per day instead of its delays, and sketches
+    merge, so a very large day costs no more than others.  An estimate is one of the
+    day's delays; its rank is off by 0.25 % of them as a rule."""
+    def quantile(delay: str, q: float) -> Column:
+        sketch = F.kll_sketch_agg_double(delay, F.lit(k))
+        return F.when(F.count(delay) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
+
+    return daily_delays(pivot, staged_messages).groupBy("day").agg(*(
+        column for delay, name in (("dd", "delivery"), ("rd", "read")) for column in (
+            F.count(delay).alias("delivered_n" if delay == "dd" else "read_n"),
+            quantile(delay, 0.5).alias(f"p50_{name}_s"), quantile(delay, 0.9).alias(f"p90_{name}_s"))))
+
+
+def delivery_latency_percentiles(pivot: DataFrame, staged_messages: DataFrame) -> DataFrame:
+    """Per day of sending: exact median and 90th percentile of send-to-delivery
+    and delivery-to-read delays (linear interpolation)."""
+    rows = daily_delays(pivot, staged_messages)
     # Both delays in one long table, so one pass serves both percentile pairs.
     long = rows.select("day", F.explode(F.array(
         F.struct(F.lit("delivery").alias("metric"), F.col("dd").alias("v")),
@@ -124,3 +148,25 @@ def orphan_statuses(staged_statuses: DataFrame, messages: DataFrame) -> DataFram
     missing = (staged_statuses.where(F.col("message_uuid").isNotNull())
                .join(known, "message_uuid", "left_anti").withColumn("reason", F.lit("no_message")))
     return null_key.unionByName(missing).select("id", "message_uuid", "status", "timestamp", "reason")
+
+
+def bulk_send_results(staged_messages: DataFrame, staged_statuses: DataFrame, days: int = 7) -> DataFrame:
+    """What became of every bulk send: a text that went to at least two users in one chain of rapid repeats.
+
+    Repeats are matched by text alone, so of a bulk send the mart keeps one message.
+    Here every row of the chain counts, and each recipient once however often it was
+    sent to or reported on."""
+    sends = (with_chain_start(staged_messages.where("content is not null"))
+             .where(is_outbound() & (F.col("masked_addressees") != "") & F.col("start_id").isNotNull())
+             .select("content", "start_id", "start_inserted_at", "start_uuid", "masked_addressees", "uuid", "inserted_at"))
+    events = (staged_statuses.where(F.col("message_uuid").isNotNull() & F.col("status").isin("delivered", "failed", "read"))
+              .select("message_uuid", "status", "timestamp").distinct())
+    in_time = (F.col("timestamp") >= F.col("inserted_at")) & (F.col("timestamp") < engagement_deadline("inserted_at", days))
+    got = {"delivered": _is("delivered"), "failed": _is("failed"), f"read_{days}d": _is("read") & in_time}
+    # A recipient's flags are settled before recipients are counted, so a send to very many users is spread over many tasks.
+    users = (sends.join(events, F.col("uuid") == F.col("message_uuid"), "left")
+             .groupBy("content", "start_id", "start_inserted_at", "start_uuid", "masked_addressees")
+             .agg(*(F.max(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in got.items())))
+    return (users.groupBy("content", "start_id", "start_inserted_at", "start_uuid")
+            .agg(F.count(F.lit(1)).alias("recipients"), *(F.count_if(name).alias(name) for name in got)).where("recipients > 1")
+            .select(F.col("start_id").alias("first_id"), "content", F.col("start_inserted_at").alias("started_at"), "recipients", *got))

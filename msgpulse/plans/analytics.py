@@ -83,6 +83,17 @@ def delivery_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFram
     return delivery.delivery_latency_percentiles(pivot, staged_messages(spark, base_dir))
 
 
+def delivery_latency_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same delays per day, from mergeable sketches."""
+    pivot = delivery.status_pivot_per_message(status_pairs(spark, base_dir))
+    return delivery.delivery_latency_percentiles_approx(pivot, staged_messages(spark, base_dir))
+
+
+def bulk_send_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recipients of every bulk send, and how many got it, read it or couldn't be reached."""
+    return delivery.bulk_send_results(staged_messages(spark, base_dir), staged_statuses(spark, base_dir))
+
+
 def message_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery.message_funnel_daily(staged_messages(spark, base_dir), staged_statuses(spark, base_dir))
 

@@ -6,17 +6,21 @@ checkpoint folder is used, so repeated runs never collide."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from msgpulse.operators import metrics
 from msgpulse.operators.cleaning import clean_messages, clean_statuses
-from msgpulse.plans import core, loading, refresh
+from msgpulse.plans import analytics, core, erasure, loading, refresh, warehouse
 from msgpulse.plans.inputs import mart
 from msgpulse.schemas import MESSAGE_COLUMNS, RAW_MESSAGE_SCHEMA, STATUS_COLUMNS
 from msgpulse.session import ensure_utc, new_work_dir
+from msgpulse.sources import changes
 from msgpulse.sources.csv import read_csv_exact
 from msgpulse.sources.exports import read_export
-from msgpulse.sources.tables import read_json, write_json
+from msgpulse.sources.tables import read_json, read_table, replace_table, write_json
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
@@ -59,29 +63,30 @@ def idempotent_message_load(spark: SparkSession, base_dir: str, root: str | None
 
 
 def message_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Keyed messages table (newest version per id) updated with the later export."""
+    """Newest version of every message id, after the later export came as a batch of changes."""
     ensure_utc(spark)
     path = f"{_root(spark, root, 'message-upsert')}/messages_by_id"
-    loading.create_keyed_table(clean_messages(read_export(spark, base_dir, "messages")), path, MESSAGE_COLUMNS)
-    return loading.upsert(spark, path, clean_messages(read_export(spark, base_dir, "message_updates")),
-                          MESSAGE_COLUMNS)
+    changes.create(clean_messages(read_export(spark, base_dir, "messages")), path, MESSAGE_COLUMNS)
+    changes.update(spark, clean_messages(read_export(spark, base_dir, "message_updates")), path, MESSAGE_COLUMNS)
+    return changes.read(spark, path, MESSAGE_COLUMNS)
 
 
 def status_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Keyed statuses table (newest version per status id) updated with the later export."""
+    """Newest version of every status id, after the later export came as a batch of changes."""
     ensure_utc(spark)
     path = f"{_root(spark, root, 'status-upsert')}/statuses_by_id"
-    loading.create_keyed_table(clean_statuses(read_export(spark, base_dir, "statuses")), path, STATUS_COLUMNS)
-    return loading.upsert(spark, path, clean_statuses(read_export(spark, base_dir, "status_updates")),
-                          STATUS_COLUMNS)
+    changes.create(clean_statuses(read_export(spark, base_dir, "statuses")), path, STATUS_COLUMNS)
+    changes.update(spark, clean_statuses(read_export(spark, base_dir, "status_updates")), path, STATUS_COLUMNS)
+    return changes.read(spark, path, STATUS_COLUMNS)
 
 
 def message_versions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Version history over both message exports, extended export by export."""
     ensure_utc(spark)
     path = f"{_root(spark, root, 'message-versions')}/message_history"
-    loading.create_history(clean_messages(read_export(spark, base_dir, "messages")), path)
-    return loading.extend_history(spark, path, clean_messages(read_export(spark, base_dir, "message_updates")))
+    loading.extend_history(spark, path, clean_messages(read_export(spark, base_dir, "messages")))
+    loading.extend_history(spark, path, clean_messages(read_export(spark, base_dir, "message_updates")))
+    return loading.read_history(spark, path)
 
 
 def message_change_capture(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +155,58 @@ def metrics_json_export(spark: SparkSession, base_dir: str, root: str | None = N
         write_json(df, f"{root}/{name}")
     return read_json(spark, f"{root}/status_summary", _SUMMARY_SCHEMA).select("last_status", "count")
 
+
+
+def dim_messages(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The message mart, stored in place of the previous one."""
+    return _stored(spark, core.dim_messages(spark, base_dir), root, "dim_messages")
+
+
+def fact_statuses(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Status events of kept messages per status, stored in place of the previous counts."""
+    return _stored(spark, core.fact_statuses(spark, base_dir), root, "fact_statuses")
+
+
+def unparsable_times(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Time texts that can't be read, set aside beside the loaded tables."""
+    return _stored(spark, analytics.unparsable_times(spark, base_dir), root, "unparsable_times")
+
+
+def _stored(spark: SparkSession, df: DataFrame, root: str | None, name: str) -> DataFrame:
+    path = f"{_root(spark, root, name)}/{name}"
+    replace_table(df, path)
+    return read_table(spark, path, df.schema)
+
+
+def _loaded_store(spark: SparkSession, base_dir: str, database: str | None, root: str | None) -> tuple[str, str]:
+    """Database and folder of a named store that holds both exports; new ones unless given."""
+    root = _root(spark, root, "store")
+    database = database or f"engagement_{uuid.uuid4().hex[:12]}"
+    warehouse.load_tables(spark, database, root, read_export(spark, base_dir, "messages"), read_export(spark, base_dir, "statuses"))
+    return database, root
+
+
+def dashboard_at(spark: SparkSession, base_dir: str, as_of: str = "2025-04-30 15:30:00", user_id: str | None = "999700000011",
+                 database: str | None = None, root: str | None = None) -> DataFrame:
+    """All dashboard charts for a moment and a user, from the mart stored under its name."""
+    database, _ = _loaded_store(spark, base_dir, database, root)
+    return warehouse.dashboard(spark, database, dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc), user_id)
+
+
+def restated_figures(spark: SparkSession, base_dir: str, start: str = "2025-03-01", end: str = "2025-06-01",
+                     database: str | None = None, root: str | None = None) -> DataFrame:
+    """Daily figures that change once the later exports are loaded."""
+    database, root = _loaded_store(spark, base_dir, database, root)
+    load_id = loading.new_load_id()
+    loading.export_load(spark, read_export(spark, base_dir, "message_updates"), read_export(spark, base_dir, "status_updates"), root, load_id=load_id, resume=False)
+    return warehouse.restated_figures(spark, database, root, load_id, start, end)
+
+
+def user_erasure(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The mart after everyone who sent STOP has been removed from the stored tables."""
+    root = _root(spark, root, "user-erasure")
+    loading.message_load(spark, read_export(spark, base_dir, "messages"), root)
+    loading.status_load(spark, read_export(spark, base_dir, "statuses"), root)
+    erasure.erase_users(spark, root, erasure.opted_out(loading.stored_messages(spark, root)))
+    refresh.refresh_marts(spark, root)
+    return refresh.stored_mart(spark, root)

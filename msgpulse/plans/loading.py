@@ -40,7 +40,6 @@ from msgpulse.sources.tables import append_table, hash_bucket, read_table, repla
 
 MESSAGE_BUCKETS = 64
 STATUS_BUCKETS = 64
-KEY_BUCKETS = 64
 
 _PROGRESS_SCHEMA = "load_id string, fingerprint string, step string, finished_at timestamp"
 
@@ -223,68 +222,20 @@ def load_new_messages(spark: SparkSession, raw: DataFrame, root: str, load_id: s
     return stored_messages(spark, root)
 
 
-# Keyed tables: upsert and history -----------------------------------------
+# History ------------------------------------------------------------------
 
-def newest_per_key(rows: DataFrame, key: str, columns, source_rank: str = "_src") -> DataFrame:
-    """One row per key: greatest updated_at (NULL lowest), then highest source rank."""
-    order = F.struct(F.col("updated_at").isNotNull(), F.col("updated_at"), F.col(source_rank))
-    return (rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_r"))
-                .select(*[F.col(f"_r.{c}").alias(c) for c in columns]))
-
-
-def create_keyed_table(cleaned: DataFrame, path: str, columns, key: str = "id",
-                       buckets: int = KEY_BUCKETS) -> None:
-    """Store one row per key (newest version) bucketed by key."""
-    best = newest_per_key(cleaned.withColumn("_src", F.lit(0)), key, columns)
-    replace_partitions(best.withColumn("key_bucket", hash_bucket(key, buckets)), path, ["key_bucket"])
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, columns, key: str = "id",
-           buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Merge ``updates`` into a keyed table, rewriting only the buckets they touch.
-
-    Within a touched bucket the newest version per key wins; on equal
-    updated_at the update wins over the stored row."""
-    ensure_checkpoint_dir(spark)
-    upd = updates.withColumn("key_bucket", hash_bucket(key, buckets))
-    touched = upd.select("key_bucket").distinct()
-    current = read_table(spark, path).join(touched, "key_bucket", "left_semi")
-    both = (current.select(*columns).withColumn("_src", F.lit(0))
-            .unionByName(upd.select(*columns).withColumn("_src", F.lit(1))))
-    # Cut the lineage to the stored files before replacing them.
-    merged = newest_per_key(both, key, columns).withColumn("key_bucket", hash_bucket(key, buckets)).checkpoint()
-    replace_partitions(merged, path, ["key_bucket"])
-    return read_table(spark, path).select(*columns)
-
-
-def _versions(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first(), F.col("_vh"))
-    distinct = rows.select(*MESSAGE_COLUMNS).distinct().withColumn(
-        "_vh", F.xxhash64(*[F.col(c) for c in MESSAGE_COLUMNS]))
-    return (distinct.withColumn("valid_to", F.lead("updated_at").over(w))
-                    .withColumn("is_current", F.lead(F.lit(True)).over(w).isNull())
-                    .withColumn("valid_from", F.col("updated_at")).drop("_vh"))
-
-
-def create_history(cleaned: DataFrame, path: str, buckets: int = KEY_BUCKETS) -> None:
-    """Version history of every message id (distinct rows with validity periods)."""
-    replace_partitions(_versions(cleaned).withColumn("key_bucket", hash_bucket("id", buckets)), path, ["key_bucket"])
-
-
-def extend_history(spark: SparkSession, path: str, cleaned: DataFrame, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Add a later export to the history; only the id buckets it touches are rewritten."""
-    ensure_checkpoint_dir(spark)
-    new = cleaned.withColumn("key_bucket", hash_bucket("id", buckets))
-    touched = new.select("key_bucket").distinct()
-    current = read_table(spark, path).join(touched, "key_bucket", "left_semi").select(*MESSAGE_COLUMNS)
-    merged = (_versions(current.unionByName(new.select(*MESSAGE_COLUMNS)))
-              .withColumn("key_bucket", hash_bucket("id", buckets)).checkpoint())
-    replace_partitions(merged, path, ["key_bucket"])
-    return read_history(spark, path)
+def extend_history(spark: SparkSession, path: str, cleaned: DataFrame, load_id: str | None = None) -> None:
+    """Add an export's versions of messages to the history, in files of their own."""
+    rows = cleaned.select(*MESSAGE_COLUMNS).distinct().withColumn("load_id", F.lit(load_id or new_load_id()))
+    replace_partitions(rows, path, ["load_id"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select("id", "valid_from", "valid_to", "is_current", "is_deleted", "content")
+    """Every distinct version of each message id with the period in which it was current."""
+    order = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first(), F.xxhash64(*MESSAGE_COLUMNS))
+    return (read_table(spark, path).select(*MESSAGE_COLUMNS).distinct()
+            .select("id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(order).alias("valid_to"),
+                    F.lead(F.lit(True)).over(order).isNull().alias("is_current"), "is_deleted", "content"))
 
 
 def change_capture(old_raw: DataFrame, new_raw: DataFrame, columns=MESSAGE_COLUMNS, key: str = "id") -> DataFrame:

@@ -4,13 +4,15 @@ quotes, line breaks, surrounding spaces and any Unicode.
 Reading uses ``multiLine`` so a quoted line break never starts a row, and a
 sentinel ``nullValue`` so that an unquoted empty field (NULL) stays distinct
 from a quoted empty string.  Every file's header is checked, not only the
-first one: the first line of each file is found in one distributed pass over
-the raw text and compared with the expected names."""
+first one: of each file only the start is read, many files at a time."""
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from msgpulse.schemas import NA_TOKENS
 from msgpulse.sources.exports import HeaderMismatch
@@ -19,6 +21,9 @@ from msgpulse.sources.exports import HeaderMismatch
 # (written for NULL) from a quoted empty string.
 _NULL_SENTINEL = "\u0000null\u0000"
 
+#: Files whose first lines are read at the same time.
+FILES_AT_ONCE = 16
+
 _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -39,17 +44,25 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("emptyValue", '""').csv(path))
 
 
-def file_headers(spark: SparkSession, files) -> DataFrame:
-    """(file, header array) for each CSV file: its first line split into names.
+def copy_files(spark: SparkSession, path: str, target: str) -> None:
+    """Copy text files line by line, unchanged; each file gets a folder of its name.
+
+    A large file is copied by many tasks.  Its parts, in the order of their names, hold its lines in their order."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .withColumns({"file": F.element_at(F.split(F.input_file_name(), "/"), -1), "_at": F.monotonically_increasing_id()}))
+    lines.sortWithinPartitions("file", "_at").drop("_at").write.option("lineSep", "\n").partitionBy("file").text(target)
+
+
+def file_headers(spark: SparkSession, files) -> dict[str, list[str]]:
+    """Header of each CSV file: its first line split into names (none for an empty file).
+
+    A task reads only the first line of a file, so the size of the files doesn't matter."""
+    def header(file: str) -> list[str]:
+        names = spark.read.text(file).head(1)
+        return [n[1:-1] if len(n) > 1 and n[0] == n[-1] == '"' else n for row in names for n in row[0].removesuffix("\r").split(",")]
 
-    Each file's first line is the row with the lowest position among the rows
-    read from it (files are scanned in offset order)."""
-    lines = (spark.read.text(list(files))
-             .select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("pos"), "value"))
-    first = lines.groupBy("file").agg(F.min_by("value", "pos").alias("line"))
-    names = F.transform(F.split(F.regexp_replace("line", "\r$", ""), ","),
-                        lambda n: F.regexp_replace(n, '^"(.*)"$', "$1"))
-    return first.select("file", names.alias("header"))
+    with ThreadPool(FILES_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(header, files), strict=True))
 
 
 def check_csv_headers(spark: SparkSession, path, expected) -> list[str]:
@@ -61,22 +74,20 @@ def check_csv_headers(spark: SparkSession, path, expected) -> list[str]:
     files = sorted(probe.inputFiles())
     if not files:
         return files
-    expected_arr = F.array(*[F.lit(c) for c in expected])
-    bad = (file_headers(spark, files).where(~F.coalesce(F.col("header") == expected_arr, F.lit(False)))
-           .limit(5).collect())
+    bad = {file: header for file, header in file_headers(spark, files).items() if header != list(expected)}
     if bad:
-        raise HeaderMismatch(f"{len(bad)}+ CSV file(s) with an unexpected header, e.g. "
-                             f"{bad[0]['file']}: {list(bad[0]['header'])}")
+        file, header = next(iter(bad.items()))
+        raise HeaderMismatch(f"{len(bad)} CSV file(s) with an unexpected header, e.g. {file}: {header}")
     return files
 
 
-def read_csv(spark: SparkSession, path, schema: str, na_tokens=NA_TOKENS, check_header=True) -> DataFrame:
-    """Read headed CSV exports as text columns (``schema`` gives names and types).
+def read_csv(spark: SparkSession, path, schema: str | StructType, na_tokens=NA_TOKENS, check_header=True) -> DataFrame:
+    """Read headed CSV exports (``schema`` gives names and types, as text or as a struct type).
 
     Whole-field missing-value tokens (empty, 'NA', 'N/A', 'null', 'NaN') become
     NULL in text columns; everything else is kept exactly as written."""
-    names = [f.strip().split(" ")[0].strip("`") for f in schema.split(",")]
     if check_header:
+        names = schema.names if isinstance(schema, StructType) else [f.strip().split(" ")[0].strip("`") for f in schema.split(",")]
         check_csv_headers(spark, path, names)
     df = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NULL_SENTINEL).schema(schema).csv(path)
     if not na_tokens:

@@ -20,8 +20,9 @@ def stream_load_id(batch_id: int) -> str:
 
 
 def message_batch_writer(root: str):
-    """foreachBatch handler: check each file's header, set rejected files
-    aside, clean the rest and store them as the batch's own load."""
+    """foreachBatch handler: clean the rows and store them as the batch's own load.
+
+    A batch with a file whose header is wrong is set aside whole."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -30,14 +31,9 @@ def message_batch_writer(root: str):
         files = [r[0] for r in rows.select("_file").distinct().collect()]
         if not files:
             return
-        expected = F.array(*[F.lit(c) for c in MESSAGE_COLUMNS])
-        # One row per file of the batch (bounded by maxFilesPerTrigger).
-        bad = [r["file"] for r in file_headers(spark, files)
-               .where(~F.coalesce(F.col("header") == expected, F.lit(False))).select("file").collect()]
-        if bad:
-            rejected = rows.where(F.col("_file").isin(bad)).withColumn("batch_id", F.lit(batch_id))
-            replace_partitions(rejected, f"{root}/_rejected", ["batch_id"])
-            rows = rows.where(~F.col("_file").isin(bad))
+        if any(header != list(MESSAGE_COLUMNS) for header in file_headers(spark, files).values()):
+            replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{root}/_rejected", ["batch_id"])
+            return
         write_message_load(clean_messages(rows.drop("_file")), root, stream_load_id(batch_id))
 
     return handle
