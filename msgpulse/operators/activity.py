@@ -107,18 +107,22 @@ def weekly_retention_cohorts(dim: DataFrame) -> DataFrame:
 
 def user_activity_summary(dim: DataFrame) -> DataFrame:
     """Per user address: inbound, outbound and read message counts and the
-    first and last inbound times.  Both roles are unioned and grouped once."""
+    first and last inbound times.
+
+    Rows of one message are reduced to one first, so what follows are plain counts."""
     inbound = _with_role(dim.where(is_inbound()), "masked_from_addr", "in")
     outbound = _with_role(dim.where(is_outbound()), "masked_addressees", "out")
-    rows = inbound.unionByName(outbound).where(F.col("user_address") != "")
+    rows = (inbound.unionByName(outbound).where(F.col("user_address") != "").groupBy("user_address", "role", "id")
+            .agg(F.max(F.coalesce(F.col("last_status") == "read", F.lit(False))).alias("read"),
+                 F.min("inserted_at").alias("first_at"), F.max("inserted_at").alias("last_at")))
     role_in = F.col("role") == "in"
     role_out = F.col("role") == "out"
     return rows.groupBy("user_address").agg(
-        F.count_distinct(F.when(role_in, F.col("id"))).alias("inbound_messages"),
-        F.count_distinct(F.when(role_out, F.col("id"))).alias("outbound_messages"),
-        F.count_distinct(F.when(role_out & (F.col("last_status") == "read"), F.col("id"))).alias("read_messages"),
-        F.min(F.when(role_in, F.col("inserted_at"))).alias("first_inbound_at"),
-        F.max(F.when(role_in, F.col("inserted_at"))).alias("last_inbound_at"),
+        F.count_if(role_in & F.col("id").isNotNull()).alias("inbound_messages"),
+        F.count_if(role_out & F.col("id").isNotNull()).alias("outbound_messages"),
+        F.count_if(role_out & F.col("read") & F.col("id").isNotNull()).alias("read_messages"),
+        F.min(F.when(role_in, F.col("first_at"))).alias("first_inbound_at"),
+        F.max(F.when(role_in, F.col("last_at"))).alias("last_inbound_at"),
     )
 
 
@@ -167,7 +171,7 @@ def reply_latency(dim: DataFrame, bucket_hours: float = 6.0) -> DataFrame:
     inbound = (dim.where(is_inbound() & F.col("inserted_at").isNotNull() & (F.col("masked_from_addr") != ""))
                .select("id", F.col("masked_from_addr").alias("user_address"), "inserted_at")
                .dropDuplicates(["id"]))
-    outbound = (dim.where(is_outbound() & F.col("inserted_at").isNotNull())
+    outbound = (dim.where(is_outbound() & F.col("inserted_at").isNotNull() & (F.col("masked_addressees") != ""))
                 .select("id", F.col("masked_addressees").alias("user_address"), "inserted_at").distinct())
     # Reverse order: later times first; at equal times outbound before inbound,
     # and among outbound the least id last so that it is the one remembered.

@@ -260,7 +260,7 @@ def metrics_long_form(dim: DataFrame, active_range, engaged_range, summary_range
     if totals:
         entries += [entry("total_active_users", inbound, ts, day, F.col("masked_from_addr")),
                     entry("total_engaged_users", engaged, ts, day, F.col("masked_addressees"))]
-    exploded = dim.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    exploded = dim.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     # The status summary counts rows; the other datasets count distinct users.
     value = F.when(F.col("dataset") == "status_summary", F.count(F.lit(1))).otherwise(F.count_distinct("user"))
     figures = (exploded.select("e.*").groupBy("dataset", "day", "label")

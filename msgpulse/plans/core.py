@@ -91,17 +91,18 @@ def engaged_messages(spark: SparkSession, base_dir: str, days: int = 7) -> DataF
 
 def user_messages(spark: SparkSession, base_dir: str, user_id: str | None = None,
                   start=None, end=None) -> DataFrame:
-    """One user's timeline.  Without a user_id, the busiest inbound sender of
-    the mart is used, as a scalar subquery of the same plan, so the job always
-    shows a real user."""
+    """One user's timeline.  Without a user_id, the busiest inbound sender is
+    used, as a scalar subquery of the same plan, so the job always shows a real
+    user.  Kept messages are enough to find them; the mart isn't built twice."""
     dim = mart(spark, base_dir)
     if user_id is None:
-        user_id = busiest_sender_column(dim)
+        user_id = busiest_sender_column(dedup.kept_messages(staged_messages(spark, base_dir)))
     kwargs = {k: v for k, v in (("start", start), ("end", end)) if v is not None}
     return metrics.user_messages(dim, user_id, **kwargs)
 
 
 def _busiest(dim: DataFrame) -> DataFrame:
+    # The rows of the mart or just its kept messages: both hold the same messages of every sender.
     return (dim.where(metrics.is_inbound() & (F.col("masked_from_addr") != ""))
                .groupBy("masked_from_addr").agg(F.count_distinct("id").alias("n"))
                .orderBy(F.col("n").desc(), "masked_from_addr").limit(1))

@@ -142,7 +142,7 @@ def metrics_json_export(spark: SparkSession, base_dir: str, root: str | None = N
     """Write the API metrics as JSON records (one folder per metric) and read
     the status summary back."""
     root = _root(spark, root, "metrics-json")
-    dim = mart(spark, base_dir)
+    dim = _stored(spark, mart(spark, base_dir), root, "dim_messages")  # built once for all metrics
     if user_id is None:
         user_id = core.busiest_sender_column(dim)
     outputs = {

@@ -10,7 +10,7 @@ from msgpulse.operators.marts import dim_messages, fact_statuses, statuses_of_ke
 from msgpulse.operators.statuses import staging_statuses
 from msgpulse.plans.loading import MESSAGE_BUCKETS, STORED_TIEBREAK, stored_messages, stored_statuses
 from msgpulse.schemas import DIM_MESSAGE_COLUMNS, STATUS_COLUMNS
-from msgpulse.session import ensure_checkpoint_dir, ensure_utc
+from msgpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
 from msgpulse.sources.tables import (
     hash_bucket, publish_view, read_table, replace_partitions, replace_table,
 )
@@ -28,14 +28,18 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staging relations, dim_messages and fact_statuses from all
     stored history, replacing earlier contents; report their row counts.
 
-    The staging relations are checkpointed (lineage cut, stored in the shared
-    checkpoint folder) and published as views for reuse; the two marts are
-    stored as tables."""
+    The staging relations are written as Parquet into a folder of this run, so
+    each mart reads only the columns it needs, and published as views; the two
+    marts are stored as tables."""
     ensure_utc(spark)
-    ensure_checkpoint_dir(spark)
-    msgs = stored_messages(spark, root, keep_layout=True)
-    staged_m = publish_view(staging_messages(msgs, tiebreak=STORED_TIEBREAK).checkpoint(), "staging_messages")
-    staged_s = publish_view(staging_statuses(stored_statuses(spark, root)).checkpoint(), "staging_statuses")
+    folder = new_work_dir(spark, "staging")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        replace_table(df, f"{folder}/{name}")
+        return publish_view(read_table(spark, f"{folder}/{name}"), name)
+
+    staged_m = staged(staging_messages(stored_messages(spark, root, keep_layout=True), tiebreak=STORED_TIEBREAK), "staging_messages")
+    staged_s = staged(staging_statuses(stored_statuses(spark, root)), "staging_statuses")
     dim = dim_messages(staged_m, staged_s).withColumn("content_bucket", hash_bucket("content", MART_BUCKETS))
     replace_table(dim, _path(root, "marts/dim_messages"), ["content_bucket"])
     replace_table(fact_statuses(statuses_of_kept(staged_s, staged_m)), _path(root, "marts/fact_statuses"))
