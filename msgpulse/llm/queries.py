@@ -54,9 +54,25 @@ def decided(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score").withColumn("predicted", (F.col("score") >= DECIDED).cast("int"))
 
 
+def page_text(html: Column) -> Column:
+    """What a reader sees of a page, roughly: without scripts, styles, comments and tags."""
+    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*+>|<!--.*?-->|<[^<>]*+>", " ")
+    for entity, sign in (("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "), ("&amp;", "&")):
+        visible = F.replace(visible, F.lit(entity), F.lit(sign))
+    return visible
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether to keep each crawled page, by its url."""
-    return urls.judge_urls(read(spark, base_dir, "pages"), URL_RULES)
+    """Whether to keep each crawled page, by its url.
+
+    Where no rule applies, its section of the site decides: how many of that
+    section's pages hold text that the quality model finds bad."""
+    labels = agreed_labels(read(spark, base_dir, "labels"), "quality")
+    model, folder = quality.train_quality(read(spark, base_dir, "documents"), labels), new_work_dir(spark, "pages")
+    pages = read(spark, base_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    scored = quality.score_quality(pages, model).select("page_id", "url", F.when(F.col("text").isNotNull(), F.col("score") < 1 - DECIDED).alias("bad"))
+    scored.write.parquet(folder)  # so that each page is scored once
+    return urls.judge_urls(spark.read.parquet(folder), URL_RULES, bad_col="bad")
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -189,6 +189,15 @@ def test_url_sections_are_judged_by_their_own_labels(spark):
     assert blocked == {p for p in paths if re.search("/(es|fr|spam)/", p)}
 
 
+def test_url_templates_decide_by_the_look_of_pages(spark):
+    looks = [*((f"shop.org/a/b/c/d/e/{'deals' if i % 2 else 'news'}/item-{chr(97 + i % 26)}{i}", i % 2 == 1) for i in range(200)),
+             *((f"shop.org/a/b/c/d/e/help/{c}", False) for c in "xyz"), *((f"blog.org/post/{'w' * (i % 40)}x{i}", i % 20 == 0) for i in range(400)),
+             ("shop.org/a/b/c/d/e/deals/unseen", None), ("odd.org/" + "/".join("abc" * 300), True)]
+    pages = spark.createDataFrame([(i, f"http://{u}", bad) for i, (u, bad) in enumerate(looks)], "page_id long, url string, bad boolean")
+    blocked = {looks[r.page_id][0] for r in urls.judge_urls(pages, [], bad_col="bad").where("verdict = 'block'").collect()}
+    assert blocked == {u for u, bad in looks if "/deals/" in u and bad}  # nothing is known of the unseen section, so it stays
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, f"the {prose(9)}" if i % 4 else f"der {prose(9)}", "en" if i % 4 else "de") for i in range(400)] + [(None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
