@@ -22,7 +22,8 @@ from msgpulse.session import new_work_dir
 TRAINED_ON = 10_000
 #: Words that the classifier knows: the most frequent ones, each in at least so many labelled texts.
 VOCABULARY, LEAST_TEXTS = 4096, 5.0
-STEPS, CLOSE = 50, 1e-6
+#: Part of all tokens that counts as no gap, or no progress.
+CLOSE = 1e-6
 #: Tokens for each word, ASCII letter, digit, other ASCII character, and byte of other characters: a least-squares fit
 #: to byte-level BPE with 50,000 tokens, over texts in English, German, French and Spanish.
 TOKENS = {"words": 0.374, "letters": 0.370, "digits": 0.536, "marks": 0.581, "foreign": 0.697}
@@ -71,14 +72,15 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total: float | None
     ``total`` is the number of tokens wanted.  By default it is the least total
     for which no domain has to be thinned out, so every document can stay.  Each
     step moves all rates against the gradient of the squared gaps, scaled by the
-    domains' common tokens, and sets negative ones to zero."""
+    domains' common tokens, and sets negative ones to zero.  Steps go on until the
+    targets are met or the largest gap stops shrinking; the best rates count."""
     names, size = list(targets), len(targets)
     weights = np.array([targets[n] for n in names], float)
     weights /= weights.sum()
     share = [F.col("shares")[k] for k in range(size)]
     cells = [(i, j) for i in range(size) for j in range(i, size)]
-    rate, wanted, sums, known = F.lit(1.0), None, np.zeros(size), None
-    for _ in range(STEPS):
+    rate, wanted, sums, best = F.lit(1.0), None, np.zeros(size), None
+    while True:
         row = members.select("tokens", "shares", rate.alias("rate")).agg(
             *(F.sum(F.col("tokens") * F.col("rate") * s) for s in share),
             *(F.sum(F.when(F.col("rate") > 0, F.col("tokens") * share[i] * share[j])) for i, j in cells)).first()
@@ -89,9 +91,13 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total: float | None
             present = (weights > 0) & (sums > 0)
             wanted = weights * (total or (sums[present] / weights[present]).max())
         gap = wanted - sums
-        if np.abs(gap).max() <= CLOSE * wanted.sum() or (known is not None and np.abs(gap - known).max() <= CLOSE * wanted.sum()):
+        left = np.abs(gap).max() / wanted.sum()
+        if best is not None and left > best[0] - CLOSE:
+            _, rate, sums = min(best, (left, rate, sums), key=lambda known: known[0])
+            break
+        best = left, rate, sums
+        if left <= CLOSE:
             break
-        known = gap
         common = np.zeros((size, size))
         for (i, j), x in zip(cells, row[size:], strict=True):
             common[i, j] = common[j, i] = x or 0.0

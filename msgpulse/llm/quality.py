@@ -3,7 +3,7 @@
 No bad example is needed.  With a class prior p, the risk of calling a text bad
 is what unlabelled texts show minus p times what good texts show; the estimate is
 kept from falling below zero, which is what makes flexible models overfit.  The
-prior is estimated from the same two samples.
+prior is estimated from the scores of all texts.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from msgpulse.llm.training import drawn, labelled_texts
+from msgpulse.llm.training import chosen, labelled_texts
 
-#: Good texts and unlabelled texts read for training; more are sampled down to about so many.
+#: Good texts and unlabelled texts that the model is fitted to; more are sampled down to about so many.
 GOOD, UNLABELLED = 5_000, 8_000
 #: Bytes of a text that are taken apart at once.
 PIECE = 1 << 20
@@ -76,31 +76,40 @@ def descend(slope, steps: int, rate: float, size: int) -> np.ndarray:
     return w
 
 
-def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled.
-
-    A model tells the two samples apart on one half of each.  On the other half,
-    among the texts above a score, unlabelled ones are at least ``prior`` times as
-    frequent as good ones; the score where that ratio, with its margin of error,
-    is least gives the estimate."""
-    a, b, u, w = good[::2], good[1::2], unlabelled[::2], unlabelled[1::2]
-    rows = np.vstack([a, u])
-    side = np.r_[np.full(len(a), -0.5 / len(a)), np.full(len(u), 0.5 / len(u))]
+def separator(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """Weights of a model that tells good texts from unlabelled ones."""
+    rows = np.vstack([good, unlabelled])
+    side = np.r_[np.full(len(good), -0.5 / len(good)), np.full(len(unlabelled), 0.5 / len(unlabelled))]
 
     def slope(x: np.ndarray) -> np.ndarray:
         z = rows @ x[:-1].astype(np.float32) + x[-1]
         pull = side / (1 + np.exp(np.clip(-np.sign(side) * z, -60, 60)))
         return np.r_[pull.astype(np.float32) @ rows + 1e-4 * x[:-1], pull.sum()]
 
-    x = descend(slope, 200, 0.05, good.shape[1] + 1)
-    of_good, of_all = np.sort(b @ x[:-1]), np.sort(w @ x[:-1])
-    above = 1 - np.searchsorted(of_good, of_good) / len(b)
-    all_above = 1 - np.searchsorted(of_all, of_good) / len(w)
-    margin = np.sqrt(np.log(40) / 2) * (len(b) ** -0.5 + len(w) ** -0.5)
+    return descend(slope, 200, 0.05, good.shape[1] + 1)[:-1]
+
+
+def share_of_good(good: np.ndarray, counts: np.ndarray) -> float:
+    """Share of good texts among all, from a separator's scores.
+
+    ``good`` are the sorted scores of good texts, and ``counts`` says how many of all
+    texts fall below the first, between each two, and above the last.  Above any
+    score, all texts are at least ``share`` times as frequent as good ones; the score
+    where that ratio, with its margin of error, is least gives the estimate."""
+    above = 1 - np.searchsorted(good, good) / len(good)
+    all_above = 1 - np.cumsum(counts)[np.searchsorted(good, good)] / counts.sum()
+    margin = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + counts.sum() ** -0.5)
     best = np.argmin((all_above + margin) / above)
     return float(np.clip(all_above[best] / above[best], 0.01, 0.99))
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled; half of both is held out from the separator."""
+    weights = separator(good[::2], unlabelled[::2])
+    scores = np.sort(good[1::2] @ weights)
+    return share_of_good(scores, np.bincount(np.searchsorted(scores, unlabelled[1::2] @ weights), minlength=len(scores) + 1))
+
+
 def train(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 400) -> Quality:
     """Minimises the non-negative unbiased risk of the logistic loss."""
     if len(good) < 10 or len(unlabelled) < 10:
@@ -122,19 +131,42 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Quality:
-    """Trains on bounded samples of trusted good documents (``label`` 1 in ``labels``) and of all documents.
+    """Trains on trusted good documents (``label`` 1 in ``labels``) and on unlabelled ones.
 
-    With fewer than ten of either, every text scores 0.5."""
+    The share of good texts is estimated from the scores of all documents but those that
+    the separator has learned from.  The model itself is fitted on the driver to at most
+    about GOOD and UNLABELLED texts.  With fewer than ten of either, every text scores
+    0.5.  Repeated rows count as often as they occur; rows without an id aren't drawn."""
     good = labelled_texts(docs, labels.where("label = 1"), GOOD, id_col, text_col).select("text")
-    texts = drawn(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id is not null"), UNLABELLED)
-    return train(*(np.array([features(t) for t in sorted(rows.toPandas().text)], np.float32).reshape(-1, SIZE) for rows in (good, texts.select("text"))))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    first = F.coalesce(F.pmod(F.xxhash64(F.lit("separator"), "id"), F.lit(2)) == 0, F.lit(False))
+    few = chosen(F.col("id"), UNLABELLED / max(texts.count(), UNLABELLED))
+    known = np.array([features(t) for t in sorted(good.toPandas().text)], np.float32).reshape(-1, SIZE)
+    some = texts.where("id is not null").where(few).select("text", first.alias("first")).toPandas().sort_values(["text", "first"])
+    unlabelled = np.array([features(t) for t in some.text], np.float32).reshape(-1, SIZE)
+    if len(known) < 10 or some["first"].sum() < 10:
+        return train(known[:0], unlabelled)
+    weights = separator(known[::2], unlabelled[some["first"].to_numpy(bool)])
+    scores = np.sort(known[1::2] @ weights)
+
+    @F.pandas_udf("int")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([int(np.searchsorted(scores, features(t) @ weights)) for t in batch], dtype="int32")
+
+    held = texts.where(~(first & F.coalesce(few, F.lit(False))))
+    counts = np.zeros(len(scores) + 1)
+    for at, number in held.select(place("text").alias("at")).groupBy("at").count().collect():
+        counts[at] = number
+    return train(known, unlabelled, share_of_good(scores, counts) if counts.sum() else None)
 
 
 def score_quality(docs: DataFrame, model: Quality, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Adds the probability that a text is good, from its whole text alone.
 
     A null text counts as empty and gets a score too.  An existing column of the
-    name ``score_col`` is replaced; all other columns stay."""
+    name ``score_col`` is replaced; all other columns stay.  Repeated rows get equal
+    scores, and an empty table gives an empty result."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
