@@ -1,4 +1,9 @@
-"""Rebuilding and updating the derived relations from stored tables."""
+"""Rebuilding and updating the derived relations from stored tables.
+
+The flagged messages and the mart are stored in batches.  A full build is one batch.
+An update appends another, with the rows it worked out anew and the contents and
+message uuids whose earlier rows these replace, so no stored file changes.  A batch
+counts once it is listed, which is the update's last step."""
 
 from __future__ import annotations
 
@@ -8,43 +13,44 @@ from pyspark.sql import functions as F
 from msgpulse.operators.dedup import staging_messages
 from msgpulse.operators.marts import dim_messages, fact_statuses, statuses_of_kept
 from msgpulse.operators.statuses import staging_statuses
-from msgpulse.plans.loading import MESSAGE_BUCKETS, STORED_TIEBREAK, stored_messages, stored_statuses
-from msgpulse.schemas import DIM_MESSAGE_COLUMNS, STATUS_COLUMNS
-from msgpulse.session import ensure_checkpoint_dir, ensure_utc, new_work_dir
-from msgpulse.sources.tables import (
-    hash_bucket, publish_view, read_table, replace_partitions, replace_table,
-)
+from msgpulse.plans.loading import STORED_TIEBREAK, new_load_id, stored_messages, stored_statuses
+from msgpulse.schemas import DIM_MESSAGE_COLUMNS, STAGING_MESSAGE_COLUMNS, STATUS_COLUMNS
+from msgpulse.session import ensure_utc, new_work_dir
+from msgpulse.sources.tables import append_table, publish_view, read_table, replace_table
 
-# The mart is bucketed exactly like stored messages, so a content group's
-# mart rows and source rows share a bucket number.
-MART_BUCKETS = MESSAGE_BUCKETS
+#: What replaces earlier rows of each stored relation.
+REPLACED_BY = {"staging_messages": ("content",), "dim_messages": ("content", "uuid")}
 
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _in_batch(df: DataFrame, batch: str) -> DataFrame:
+    return df.withColumn("batch", F.lit(batch))
+
+
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staging relations, dim_messages and fact_statuses from all
     stored history, replacing earlier contents; report their row counts.
 
-    The staging relations are written as Parquet into a folder of this run, so
-    each mart reads only the columns it needs, and published as views; the two
-    marts are stored as tables."""
+    The staging relations are written as Parquet first, so each mart reads only
+    the columns it needs, and published as views."""
     ensure_utc(spark)
-    folder = new_work_dir(spark, "staging")
-
-    def staged(df: DataFrame, name: str) -> DataFrame:
-        replace_table(df, f"{folder}/{name}")
-        return publish_view(read_table(spark, f"{folder}/{name}"), name)
-
-    staged_m = staged(staging_messages(stored_messages(spark, root, keep_layout=True), tiebreak=STORED_TIEBREAK), "staging_messages")
-    staged_s = staged(staging_statuses(stored_statuses(spark, root)), "staging_statuses")
-    dim = dim_messages(staged_m, staged_s).withColumn("content_bucket", hash_bucket("content", MART_BUCKETS))
-    replace_table(dim, _path(root, "marts/dim_messages"), ["content_bucket"])
+    batch, statuses = new_load_id(), f"{new_work_dir(spark, 'staging')}/staging_statuses"
+    staged_m = staging_messages(stored_messages(spark, root, keep_layout=True), tiebreak=STORED_TIEBREAK)
+    replace_table(_in_batch(staged_m, batch), _path(root, "marts/staging_messages"), ["batch"])
+    replace_table(staging_statuses(stored_statuses(spark, root)), statuses)
+    staged_m = read_table(spark, _path(root, "marts/staging_messages")).drop("batch")
+    staged_s = read_table(spark, statuses)
+    replace_table(_in_batch(dim_messages(staged_m, staged_s), batch), _path(root, "marts/dim_messages"), ["batch"])
     replace_table(fact_statuses(statuses_of_kept(staged_s, staged_m)), _path(root, "marts/fact_statuses"))
-    sizes = [("staging_messages", staged_m), ("staging_statuses", staged_s),
-             ("dim_messages", read_table(spark, _path(root, "marts/dim_messages"))),
+    for key in ("content", "uuid"):
+        replace_table(spark.createDataFrame([], f"{key} string, batch string"), _path(root, f"marts/changed_{key}"))
+    replace_table(spark.createDataFrame([(batch,)], "batch string"), _path(root, "marts/batches"))
+    sizes = [("staging_messages", publish_view(staged_m, "staging_messages")),
+             ("staging_statuses", publish_view(staged_s, "staging_statuses")),
+             ("dim_messages", stored_mart(spark, root)),
              ("fact_statuses", read_table(spark, _path(root, "marts/fact_statuses")))]
     out = None
     for name, df in sizes:
@@ -53,37 +59,52 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current rows of a relation stored in batches."""
+    batches = [r[0] for r in read_table(spark, _path(root, "marts/batches")).collect()]  # one per update since the last full build
+    rows = read_table(spark, _path(root, f"marts/{name}")).where(F.col("batch").isin(batches))
+    for key in REPLACED_BY[name] if len(batches) > 1 else ():
+        changed = (read_table(spark, _path(root, f"marts/changed_{key}")).where(F.col("batch").isin(batches))
+                   .groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_newest")))
+        rows = (rows.join(changed, F.col(key).eqNullSafe(F.col("_key")), "left")
+                .where(F.col("_newest").isNull() | (F.col("_newest") <= F.col("batch"))).drop("_key", "_newest"))
+    return rows
+
+
 def stored_mart(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, _path(root, "marts/dim_messages")).select(*DIM_MESSAGE_COLUMNS)
+    return _stored(spark, root, "dim_messages").select(*DIM_MESSAGE_COLUMNS)
 
 
 def incremental_dim_refresh(spark: SparkSession, root: str, new_load_ids) -> DataFrame:
     """Bring the stored mart up to date with loads appended since it was built.
 
-    Only content buckets touched by the new loads are rebuilt: buckets of
-    contents of new messages, and buckets of every stored message whose uuid
-    received new statuses.  A content group lives entirely in one bucket, so
-    duplicate flags of a rebuilt bucket are exact; latest statuses are
-    recomputed from all stored statuses of the bucket's uuids.  The result
-    equals a full rebuild; untouched buckets are not rewritten."""
+    A new message can change the repeat flags of its content, so messages of that
+    content are flagged again.  A new status event can change the latest status of
+    its message, whose flag stays.  Only mart rows of these messages are worked
+    out, and appended as a batch.  The result equals a full rebuild, which also
+    merges all batches into one."""
     ensure_utc(spark)
-    ensure_checkpoint_dir(spark)
-    ids = list(new_load_ids)
-    msgs = stored_messages(spark, root, keep_layout=True)
-    stats = stored_statuses(spark, root, keep_layout=True)
-    new_msgs = msgs.where(F.col("load_id").isin(ids))
-    new_uuids = (staging_statuses(stats.where(F.col("load_id").isin(ids)).select(*STATUS_COLUMNS))
-                 .where(F.col("message_uuid").isNotNull()).select(F.col("message_uuid").alias("uuid")).distinct())
-    touched = (new_msgs.select("content_bucket")
-               .unionByName(msgs.join(new_uuids, "uuid", "left_semi").select("content_bucket"))
-               .distinct())
-    part_msgs = msgs.join(touched, "content_bucket", "left_semi").drop("content_bucket")
-    staged_m = staging_messages(part_msgs, tiebreak=STORED_TIEBREAK)
-    uuids = part_msgs.where(F.col("uuid").isNotNull()).select(F.col("uuid").alias("message_uuid")).distinct()
-    part_stats = stats.join(uuids, "message_uuid", "left_semi").drop("load_id", "uuid_bucket")
-    rebuilt = (dim_messages(staged_m, staging_statuses(part_stats))
-               .withColumn("content_bucket", hash_bucket("content", MART_BUCKETS)).checkpoint())
-    replace_partitions(rebuilt, _path(root, "marts/dim_messages"), ["content_bucket"])
+    batch, new = new_load_id(), F.col("load_id").isin(list(new_load_ids))
+    msgs, stats = (stored(spark, root, keep_layout=True) for stored in (stored_messages, stored_statuses))
+    contents = msgs.where(new).select("content").distinct()
+    uuids = (staging_statuses(stats.where(new).select(*STATUS_COLUMNS))
+             .where(F.col("message_uuid").isNotNull()).select(F.col("message_uuid").alias("uuid")).distinct())
+    changed = {}
+    for key, values in (("content", contents), ("uuid", uuids)):
+        append_table(_in_batch(values, batch), _path(root, f"marts/changed_{key}"))
+        changed[key] = read_table(spark, _path(root, f"marts/changed_{key}")).where(F.col("batch") == batch).select(F.col(key).alias("_key"))
+
+    def of_contents(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(changed["content"], F.col("content").eqNullSafe(F.col("_key")), how)
+
+    flagged = of_contents(_stored(spark, root, "staging_messages"), "left_anti").select(*STAGING_MESSAGE_COLUMNS)
+    append_table(_in_batch(staging_messages(of_contents(msgs, "left_semi"), tiebreak=STORED_TIEBREAK), batch),
+                 _path(root, "marts/staging_messages"), ["batch"])
+    regrouped = read_table(spark, _path(root, "marts/staging_messages")).where(F.col("batch") == batch).select(*STAGING_MESSAGE_COLUMNS)
+    affected = regrouped.unionByName(flagged.join(changed["uuid"], F.col("uuid") == F.col("_key"), "left_semi"))
+    events = stats.join(affected.select(F.col("uuid").alias("message_uuid")).distinct(), "message_uuid", "left_semi")
+    append_table(_in_batch(dim_messages(affected, staging_statuses(events)), batch), _path(root, "marts/dim_messages"), ["batch"])
+    append_table(spark.createDataFrame([(batch,)], "batch string"), _path(root, "marts/batches"))
     return stored_mart(spark, root)
 
 

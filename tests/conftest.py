@@ -32,3 +32,12 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the test data")
+    return folder
