@@ -5,7 +5,7 @@ Store layout under a root folder (all Parquet):
     messages/load_id=<id>/content_bucket=<b>/   cleaned messages of each load
     statuses/load_id=<id>/uuid_bucket=<b>/      cleaned statuses of each load
     _progress/                                  finished steps of each load
-    _snapshots/<table>/                         raw CSV copy of the last load
+    _snapshots/<table>/                         raw CSV copy of the last load (gzip)
     _profiles/                                  NULL profiles of raw inputs
     _quarantine/                                time texts that did not parse
 
@@ -149,8 +149,8 @@ def status_load(spark: SparkSession, raw: DataFrame, root: str, load_id: str | N
 
 def snapshot_raw(raw_messages: DataFrame, raw_statuses: DataFrame, root: str) -> None:
     """Unchanged CSV copies of both raw exports, replacing the previous copies."""
-    write_csv(raw_messages, _path(root, "_snapshots/messages"))
-    write_csv(raw_statuses, _path(root, "_snapshots/statuses"))
+    write_csv(raw_messages, _path(root, "_snapshots/messages"), compression="gzip")
+    write_csv(raw_statuses, _path(root, "_snapshots/statuses"), compression="gzip")
 
 
 def export_load(spark: SparkSession, raw_messages: DataFrame, raw_statuses: DataFrame, root: str,

@@ -21,6 +21,9 @@ from msgpulse.sources.exports import HeaderMismatch
 # (written for NULL) from a quoted empty string.
 _NULL_SENTINEL = "\u0000null\u0000"
 
+#: Rows of a written file at most: a file with quoted line breaks is read by one task.
+ROWS_PER_FILE = 100_000
+
 #: Files whose first lines are read at the same time.
 FILES_AT_ONCE = 16
 
@@ -35,22 +38,24 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a headed, quoted CSV copy, replacing any earlier copy at ``path``.
 
     NULL is written as an empty field and the empty string as ``""``; spaces
-    are kept; no index column is added."""
-    (df.write.mode("overwrite").options(**_CSV_OPTIONS).option("nullValue", "")
-       .option("emptyValue", '""').csv(path))
+    are kept; no index column is added.  ``compression`` may be "gzip": the readers here
+    take such files as they are."""
+    (df.write.mode("overwrite").options(**_CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""')
+       .option("compression", compression).option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 def copy_files(spark: SparkSession, path: str, target: str) -> None:
     """Copy text files line by line, unchanged; each file gets a folder of its name.
+    The copies are compressed with gzip.
 
     A large file is copied by many tasks.  Its parts, in the order of their names, hold its lines in their order."""
     lines = (spark.read.option("lineSep", "\n").text(path)
              .withColumns({"file": F.element_at(F.split(F.input_file_name(), "/"), -1), "_at": F.monotonically_increasing_id()}))
-    lines.sortWithinPartitions("file", "_at").drop("_at").write.option("lineSep", "\n").partitionBy("file").text(target)
+    lines.sortWithinPartitions("file", "_at").drop("_at").write.option("lineSep", "\n").option("compression", "gzip").partitionBy("file").text(target)
 
 
 def file_headers(spark: SparkSession, files) -> dict[str, list[str]]:
