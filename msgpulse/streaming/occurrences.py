@@ -74,7 +74,7 @@ def current_occurrences(spark: SparkSession, root: str) -> DataFrame:
                     seconds_between("inserted_at", "previous_inserted_at").alias("gap_seconds")))
 
 
-def run_occurrence_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files_per_trigger: int = 1,
+def run_occurrence_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None,
                           buckets: int = BUCKETS) -> DataFrame:
     """Number all landed message files' rows, then stop; a later run goes on after the last finished batch.
 
