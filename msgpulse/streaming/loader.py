@@ -40,10 +40,13 @@ def message_batch_writer(root: str):
 
 
 def run_message_stream_load(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = 1) -> DataFrame:
     """Process every file that has landed so far, then stop; rerunning with the
     same checkpoint resumes after the last committed batch.  Returns the stored
-    messages table."""
+    messages table.
+
+    One file with a wrong header sets its whole batch aside, so a batch is one file unless
+    ``max_files_per_trigger`` allows more (None: all that have landed)."""
     ensure_utc(spark)
     query = (export_stream(spark, landing, MESSAGE_COLUMNS, max_files_per_trigger=max_files_per_trigger)
              .writeStream.foreachBatch(message_batch_writer(root))
