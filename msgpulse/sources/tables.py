@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+#: How tables are stored.  Times are INT64 microseconds: unlike the INT96 default, range
+#: filters on them are pushed into the Parquet reader.  Zstandard makes message texts
+#: much smaller than the default codec does.
+_STORAGE = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", "spark.sql.parquet.compression.codec": "zstd"}
+
+
 @contextmanager
-def _micros_timestamps(spark: SparkSession):
-    """Store times as INT64 microseconds: unlike the INT96 default, range
-    filters on them are pushed into the Parquet reader."""
-    key = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "TIMESTAMP_MICROS")
+def _storage_settings(spark: SparkSession):
+    before = {key: spark.conf.get(key, None) for key in _STORAGE}
+    for key, value in _STORAGE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_table(df: DataFrame, path: str, partition_by=()) -> None:
@@ -37,13 +42,13 @@ def append_table(df: DataFrame, path: str, partition_by=()) -> None:
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    with _micros_timestamps(df.sparkSession):
+    with _storage_settings(df.sparkSession):
         w.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Rebuild a stored table in full, whatever overwrite mode the session is set to."""
-    with _micros_timestamps(df.sparkSession):
+    with _storage_settings(df.sparkSession):
         if partition_by:
             (df.hint("rebalance", *partition_by).write.mode("overwrite")
                .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
@@ -57,7 +62,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     A rebalance on the partition columns lets adaptive execution size the
     write tasks: small partitions are merged into few files, and a large
     partition is split over several tasks instead of one."""
-    with _micros_timestamps(df.sparkSession):
+    with _storage_settings(df.sparkSession):
         (df.hint("rebalance", *partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
