@@ -4,7 +4,8 @@ A late message raises the number of every later message of its text, which may b
 millions.  So numbers are stored per day: a message's place among the same text's
 messages of that day.  Beside them lies one row for each text and day with its count
 and last time.  A late message changes the places of one day and one such row; the
-running sum over a text's days, taken when the result is read, does the rest."""
+running sum over a text's days, taken when the result is read, does the rest.  All of
+these tables hold a short key for the text; the texts themselves are stored once a batch."""
 
 from __future__ import annotations
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from msgpulse.functions.time import seconds_between
 from msgpulse.operators.cleaning import clean_messages
 from msgpulse.operators.dedup import with_previous_occurrence
+from msgpulse.operators.texts import text_key, texts_by_key, with_texts
 from msgpulse.schemas import MESSAGE_COLUMNS
 from msgpulse.session import ensure_utc
 from msgpulse.sources.tables import hash_bucket, read_table, replace_partitions
@@ -23,10 +25,11 @@ from msgpulse.streaming.files import export_stream
 BUCKETS = 64
 
 _PART = ["content_bucket", "inserted_date"]
-_ROWS = "id bigint, uuid string, content string, inserted_at timestamp"
+_ROWS = "id bigint, uuid string, text_key binary, inserted_at timestamp"
 _ROWS_SCHEMA = f"{_ROWS}, content_bucket int, inserted_date date, batch_id bigint"
 _PLACES_SCHEMA = f"{_ROWS}, previous_inserted_at timestamp, place bigint, content_bucket int, inserted_date date"
-_DAYS_SCHEMA = "content string, n bigint, last_at timestamp, content_bucket int, inserted_date date"
+_DAYS_SCHEMA = "text_key binary, n bigint, last_at timestamp, content_bucket int, inserted_date date"
+_TEXTS_SCHEMA = "text_key binary, content string, batch_id bigint"
 
 
 def occurrence_writer(root: str, buckets: int = BUCKETS):
@@ -36,8 +39,10 @@ def occurrence_writer(root: str, buckets: int = BUCKETS):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = clean_messages(batch).select("id", "uuid", "content", "inserted_at").withColumns({
-            "content_bucket": hash_bucket("content", buckets), "inserted_date": F.to_date("inserted_at"), "batch_id": F.lit(batch_id).cast("long")})
+        messages = clean_messages(batch)
+        replace_partitions(texts_by_key(messages).withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/occurrence_texts", ["batch_id"], rebalance=False)
+        rows = messages.select("id", "uuid", text_key().alias("text_key"), "inserted_at", "content").withColumns({
+            "content_bucket": hash_bucket("content", buckets), "inserted_date": F.to_date("inserted_at"), "batch_id": F.lit(batch_id).cast("long")}).drop("content")
         replace_partitions(rows, f"{root}/occurrence_rows", [*_PART, "batch_id"])
         stored = read_table(spark, f"{root}/occurrence_rows", _ROWS_SCHEMA)
         touched = stored.where(F.col("batch_id") == batch_id).select(*(F.col(c).alias(f"_{c}") for c in _PART)).distinct()
@@ -47,7 +52,7 @@ def occurrence_writer(root: str, buckets: int = BUCKETS):
         # The places are read back, so rows are put in order once.
         places = read_table(spark, f"{root}/occurrence_places", _PLACES_SCHEMA)
         places = places.join(F.broadcast(touched), same & F.col("inserted_date").eqNullSafe(F.col("_inserted_date")), "left_semi")
-        days = places.groupBy("content", *_PART).agg(F.count(F.lit(1)).alias("n"), F.max("inserted_at").alias("last_at"))
+        days = places.groupBy("text_key", *_PART).agg(F.count(F.lit(1)).alias("n"), F.max("inserted_at").alias("last_at"))
         replace_partitions(days, f"{root}/occurrence_days", _PART)
 
     return handle
@@ -55,20 +60,22 @@ def occurrence_writer(root: str, buckets: int = BUCKETS):
 
 def number_days(rows: DataFrame) -> DataFrame:
     """Adds each message's ``place`` among those of its text and day, and the time of the one before it there."""
-    keyed = rows.withColumn("_day", F.struct("content", "inserted_date"))
+    keyed = rows.withColumn("_day", F.struct("text_key", "inserted_date"))
     return with_previous_occurrence(keyed, key="_day", position="place").drop("_day").select(
-        "id", "uuid", "content", "inserted_at", "previous_inserted_at", "place", *_PART)
+        "id", "uuid", "text_key", "inserted_at", "previous_inserted_at", "place", *_PART)
 
 
 def current_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Every message with its occurrence number and the gap to the previous message of its text."""
-    order = Window.partitionBy("content").orderBy(F.col("inserted_date").asc_nulls_last())
+    order = Window.partitionBy("text_key").orderBy(F.col("inserted_date").asc_nulls_last())
     days = read_table(spark, f"{root}/occurrence_days", _DAYS_SCHEMA).select(
-        F.col("content").alias("_content"), F.col("inserted_date").alias("_date"), F.lag("last_at").over(order).alias("_last_at"),
+        F.col("text_key").alias("_key"), F.col("inserted_date").alias("_date"), F.lag("last_at").over(order).alias("_last_at"),
         F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     places = read_table(spark, f"{root}/occurrence_places", _PLACES_SCHEMA)
     previous = F.when(F.col("place") == 1, F.col("_last_at")).otherwise(F.col("previous_inserted_at"))
-    return (places.join(days, F.col("content").eqNullSafe(F.col("_content")) & F.col("inserted_date").eqNullSafe(F.col("_date")))
+    numbered = places.join(days, F.col("text_key").eqNullSafe(F.col("_key")) & F.col("inserted_date").eqNullSafe(F.col("_date")))
+    texts = read_table(spark, f"{root}/occurrence_texts", _TEXTS_SCHEMA).select("text_key", "content").distinct()
+    return (with_texts(numbered, texts)
             .withColumn("previous_inserted_at", previous)
             .select("id", "uuid", "content", (F.col("_before") + F.col("place")).cast("int").alias("occurrence_number"), "previous_inserted_at",
                     seconds_between("inserted_at", "previous_inserted_at").alias("gap_seconds")))

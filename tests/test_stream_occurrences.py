@@ -34,3 +34,4 @@ def test_a_late_row_and_a_batch_run_twice(spark, sf0001):
     for _ in range(2):
         handle(late, 1)
     assert rows(current_occurrences(spark, root)) == rows(content_occurrences(clean_messages(raw.unionByName(late))))
+    assert "content" not in spark.read.parquet(f"{root}/occurrence_places").columns  # texts are stored apart, once a batch
