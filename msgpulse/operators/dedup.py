@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from msgpulse.functions.time import seconds_between, time_bucket
 from msgpulse.operators.ordered import id_bucket, ordered_scan
+from msgpulse.operators.texts import text_key, texts_by_key, with_texts
 from msgpulse.schemas import STAGING_MESSAGE_COLUMNS
 
 CONTENT_ORDER = ("inserted_at", "id", "uuid")
@@ -103,23 +104,24 @@ def duplicate_chains(staged: DataFrame, seconds: float = 60.0) -> DataFrame:
     buckets from one such opening to the next, and chains follow from a
     per-(content, bucket) summary without any per-row window.  Rows without a
     time are never repeats and never open a chain with repeats, so they are
-    left out."""
+    left out.  Short keys stand for the texts until the chains are known, so
+    no task sorts texts."""
     timed = staged.where(F.col("inserted_at").isNotNull())
     width = int(round(seconds * 1_000_000))
-    buckets = (timed.groupBy("content", time_bucket("inserted_at", seconds).alias("_b"))
+    buckets = (timed.groupBy(text_key().alias("text_key"), time_bucket("inserted_at", seconds).alias("_b"))
                     .agg(F.min(F.struct("inserted_at", "id", "uuid")).alias("_first"),
                          F.max("inserted_at").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("content").orderBy("_b")
+    w = Window.partitionBy("text_key").orderBy("_b")
     prev_last = F.lag("_last").over(w)
     opens = buckets.withColumn("_opens", prev_last.isNull() | (
         F.unix_micros("_first.inserted_at") - F.unix_micros(prev_last) >= F.lit(width)))
     start = F.max(F.when(F.col("_opens"), F.col("_first"))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     chains = (opens.withColumn("_start", start)
-                   .groupBy("content", "_start")
+                   .groupBy("text_key", "_start")
                    .agg(F.sum("_n").alias("rows"), F.max("_last").alias("last_inserted_at"))
                    .where(F.col("rows") > 1))
-    return chains.select(
+    return with_texts(chains, texts_by_key(timed)).select(
         "content", F.col("_start.id").alias("first_id"), F.col("_start.inserted_at").alias("first_inserted_at"),
         "last_inserted_at", F.col("rows").cast("long").alias("rows"),
         seconds_between("last_inserted_at", "_start.inserted_at").alias("span_seconds"))

@@ -1,7 +1,7 @@
 """Plan shape: no Python in the core jobs, no whole-group windows on raw
 rows, filters reach the scan."""
 
-from msgpulse.plans import core
+from msgpulse.plans import analytics, core
 
 
 def plan(df):
@@ -30,3 +30,9 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     p = plan(core.latest_status_time(spark, sf0001))
     read = [line for line in p.splitlines() if "ReadSchema" in line]
     assert read and not any(c in line for line in read for c in ("number_id", "message_id", "updated_at"))
+
+
+def test_chains_are_found_without_sorting_texts(spark, sf0001):
+    p = plan(analytics.duplicate_chains(spark, sf0001))
+    assert "hashpartitioning(text_key#" in p and "hashpartitioning(content#" not in p
+    assert not any("SortAggregate(key=[content" in line for line in p.splitlines())
