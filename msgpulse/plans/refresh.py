@@ -39,11 +39,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     batch, statuses = new_load_id(), f"{new_work_dir(spark, 'staging')}/staging_statuses"
     staged_m = staging_messages(stored_messages(spark, root, keep_layout=True), tiebreak=STORED_TIEBREAK)
-    replace_table(_in_batch(staged_m, batch), _path(root, "marts/staging_messages"), ["batch"])
+    replace_table(_in_batch(staged_m, batch), _path(root, "marts/staging_messages"), ["batch"], rebalance=False)
     replace_table(staging_statuses(stored_statuses(spark, root)), statuses)
     staged_m = read_table(spark, _path(root, "marts/staging_messages")).drop("batch")
     staged_s = read_table(spark, statuses)
-    replace_table(_in_batch(dim_messages(staged_m, staged_s), batch), _path(root, "marts/dim_messages"), ["batch"])
+    replace_table(_in_batch(dim_messages(staged_m, staged_s), batch), _path(root, "marts/dim_messages"), ["batch"], rebalance=False)
     replace_table(fact_statuses(statuses_of_kept(staged_s, staged_m)), _path(root, "marts/fact_statuses"))
     for key in ("content", "uuid"):
         replace_table(spark.createDataFrame([], f"{key} string, batch string"), _path(root, f"marts/changed_{key}"))

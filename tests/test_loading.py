@@ -10,7 +10,7 @@ from msgpulse.operators.cleaning import clean_messages, clean_statuses
 from msgpulse.plans import jobs, loading, refresh
 from msgpulse.schemas import MESSAGE_COLUMNS, STATUS_COLUMNS
 from msgpulse.sources.exports import HeaderMismatch, read_export
-from msgpulse.sources.tables import replace_table
+from msgpulse.sources.tables import replace_partitions, replace_table
 
 
 def _root():
@@ -181,3 +181,11 @@ def test_replacing_a_table_ignores_the_session_mode(spark):
     finally:
         spark.conf.set(key, before)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_rows_of_one_partition_are_written_where_they_are(spark):
+    path, rows = _root(), spark.range(0, 8, 1, 4).withColumn("part", F.lit("a"))
+    for write in (replace_table, replace_partitions):
+        write(rows, f"{path}/{write.__name__}", ["part"], rebalance=False)
+        found = spark.read.parquet(f"{path}/{write.__name__}")
+        assert len(found.inputFiles()) == 4 and found.count() == 8  # a shuffle would have merged them
