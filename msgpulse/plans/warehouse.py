@@ -55,7 +55,7 @@ def publish_marts(spark: SparkSession, database: str, root: str, load_id: str |
     staged_s = staging_statuses(loading.stored_statuses(spark, root, keep_layout=True).where(shown))
     release, slot = loading.new_load_id(), catalog.free_slot(spark, root)
     # Both marts start from the flagged messages: they are worked out once and read back.
-    replace_partitions(staged_m.withColumn("slot", F.lit(slot)), f"{root}/_staging/messages", ["slot"])
+    replace_partitions(staged_m.withColumn("slot", F.lit(slot)), f"{root}/_staging/messages", ["slot"], rebalance=False)
     staged_m = read_table(spark, f"{root}/_staging/messages/slot={slot}")
     catalog.write_mart(dim_messages(staged_m, staged_s), root, "dim_messages", slot)
     catalog.write_mart(fact_statuses(statuses_of_kept(staged_s, staged_m)), root, "fact_statuses", slot)
