@@ -64,8 +64,12 @@ def flag_duplicates(messages: DataFrame, key: str = "content", seconds: float =
 
 def staging_messages(messages: DataFrame, seconds: float = 60.0, method: str = "bucketed",
                      tiebreak=()) -> DataFrame:
-    """Every cleaned message plus is_duplicate, in the staging column order."""
-    return flag_duplicates(messages, seconds=seconds, method=method, tiebreak=tiebreak).select(
+    """Every cleaned message plus is_duplicate, in the staging column order.
+
+    Messages are grouped by short keys of their texts, so what is summed up per text
+    holds no texts."""
+    keyed = messages.withColumn("text_key", text_key())
+    return flag_duplicates(keyed, key="text_key", seconds=seconds, method=method, tiebreak=tiebreak).select(
         *STAGING_MESSAGE_COLUMNS)
 
 

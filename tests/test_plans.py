@@ -36,3 +36,8 @@ def test_chains_are_found_without_sorting_texts(spark, sf0001):
     p = plan(analytics.duplicate_chains(spark, sf0001))
     assert "hashpartitioning(text_key#" in p and "hashpartitioning(content#" not in p
     assert not any("SortAggregate(key=[content" in line for line in p.splitlines())
+
+
+def test_repeats_are_found_without_grouping_by_texts(spark, sf0001):
+    p = plan(core.staging_messages(spark, sf0001))
+    assert "hashpartitioning(text_key#" in p and "hashpartitioning(content#" not in p
