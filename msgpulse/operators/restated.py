@@ -7,7 +7,7 @@ a distinct count, without building the figures of the new mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgpulse.functions.time import day_bucket
@@ -15,15 +15,21 @@ from msgpulse.operators.metrics import in_range, is_engaged, is_inbound
 
 
 def contributions(dim: DataFrame, start, end, days: int = 7) -> DataFrame:
-    """(dataset, day, label, user) for every figure that a mart row counts towards."""
-    none, day = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
-    return (dim.where(is_inbound() & in_range("inserted_at", start, end))
-            .select(F.lit("active_users").alias("dataset"), day_bucket("inserted_at").alias("day"), none.alias("label"), F.col("masked_from_addr").alias("user"))
-            .unionByName(dim.where(is_engaged(days) & in_range("last_status_timestamp", start, end)).select(
-                F.lit("engaged_users").alias("dataset"), day_bucket("last_status_timestamp").alias("day"), none.alias("label"),
-                F.col("masked_addressees").alias("user")))
-            .unionByName(dim.where(in_range("inserted_at", start, end)).select(
-                F.lit("status_summary").alias("dataset"), day.alias("day"), F.col("last_status").alias("label"), none.alias("user"))))
+    """(dataset, day, label, user) for every figure that a mart row counts towards.
+
+    One pass over the mart finds all figures of a row, so the mart is worked out once."""
+    none, no_day = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def figure(dataset: str, counts: Column, day: Column, label: Column, user: Column) -> Column:
+        return F.when(counts, F.struct(F.lit(dataset).alias("dataset"), day.alias("day"), label.alias("label"), user.alias("user")))
+
+    figures = F.array_compact(F.array(
+        figure("active_users", is_inbound() & in_range("inserted_at", start, end), day_bucket("inserted_at"), none, F.col("masked_from_addr")),
+        figure("engaged_users", is_engaged(days) & in_range("last_status_timestamp", start, end), day_bucket("last_status_timestamp"), none,
+               F.col("masked_addressees")),
+        figure("status_summary", in_range("inserted_at", start, end), no_day, F.col("last_status"), none)))
+    # The outer form: for the plain one, Spark checks all figures once more below every join of the mart.
+    return dim.select(F.explode_outer(figures).alias("figure")).where("figure is not null").select("figure.*")
 
 
 def restated_figures(before: DataFrame, taken: DataFrame, added: DataFrame, start, end) -> DataFrame:

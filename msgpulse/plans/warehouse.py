@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from msgpulse.operators import restated
 from msgpulse.operators.cleaning import clean_messages, clean_statuses
-from msgpulse.operators.dedup import staging_messages
+from msgpulse.operators.dedup import flag_duplicates, staging_messages
 from msgpulse.operators.marts import dim_messages, fact_statuses, statuses_of_kept
 from msgpulse.operators.quality import null_profile
 from msgpulse.operators.statuses import staging_statuses
+from msgpulse.operators.texts import text_key
 from msgpulse.plans import loading
-from msgpulse.schemas import MESSAGE_COLUMNS, RAW_MESSAGE_SCHEMA, RAW_STATUS_SCHEMA, STATUS_COLUMNS
+from msgpulse.schemas import (
+    DIM_MESSAGE_COLUMNS, MESSAGE_COLUMNS, RAW_MESSAGE_SCHEMA, RAW_STATUS_SCHEMA, STAGING_MESSAGE_COLUMNS, STATUS_COLUMNS,
+)
 from msgpulse.session import ensure_utc
 from msgpulse.sources import catalog
 from msgpulse.sources.csv import check_csv_headers, copy_files, read_csv
@@ -111,25 +114,29 @@ def changed_rows(spark: SparkSession, database: str, root: str, load_id: str) ->
     """Mart rows that a stored but unpublished load takes away, and those that it adds.
 
     New messages can change the repeat flags of their contents, and new status events
-    the latest status of their messages; all other rows of the mart stay."""
-    mart = catalog.named_table(spark, database, "dim_messages")
+    the latest status of their messages; all other rows of the mart stay.  Short keys
+    stand for the texts, so a reader who asks for no texts shuffles none."""
     new = F.col("load_id") == load_id
-    messages, statuses = (f(spark, root, keep_layout=True) for f in (loading.stored_messages, loading.stored_statuses))
+    statuses = loading.stored_statuses(spark, root, keep_layout=True)
+    staged = read_table(spark, f"{root}/_staging/messages/slot={1 - catalog.free_slot(spark, root)}")
+    messages, mart, flagged = (rows.withColumn("text_key", text_key()) for rows in (
+        loading.stored_messages(spark, root, keep_layout=True), catalog.named_table(spark, database, "dim_messages"), staged))
     shown = F.col("load_id").isin([*catalog.published_loads(spark, root), load_id])
-    contents = messages.where(new).select(F.col("content").alias("_content")).distinct()
+    texts = messages.where(new).select(F.col("text_key").alias("_text_key"), F.lit(True).alias("_regrouped")).distinct()
     uuids = staging_statuses(statuses.where(new)).where("message_uuid is not null").select(F.col("message_uuid").alias("_uuid")).distinct()
 
-    def of_contents(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(contents, F.col("content").eqNullSafe(F.col("_content")), how)
+    def regrouped(rows: DataFrame) -> DataFrame:
+        # Not a semi join: Spark would move it below the keys and shuffle the texts.
+        return rows.join(texts, F.col("text_key").eqNullSafe(F.col("_text_key")), "left")
 
     def with_new_status(rows: DataFrame) -> DataFrame:
-        return of_contents(rows, "left_anti").join(uuids, F.col("uuid") == F.col("_uuid"), "left_semi")
+        return regrouped(rows.join(uuids, F.col("uuid") == F.col("_uuid"), "left_semi")).where("_regrouped is null")
 
-    regrouped = staging_messages(of_contents(messages.where(shown), "left_semi"), tiebreak=loading.STORED_TIEBREAK)
-    flagged = read_table(spark, f"{root}/_staging/messages/slot={1 - catalog.free_slot(spark, root)}")
-    changed = regrouped.unionByName(with_new_status(flagged))
+    again = flag_duplicates(regrouped(messages.where(shown)).where("_regrouped"), key="text_key", tiebreak=loading.STORED_TIEBREAK)
+    changed = again.select(*STAGING_MESSAGE_COLUMNS).unionByName(with_new_status(flagged).select(*STAGING_MESSAGE_COLUMNS))
     theirs = statuses.where(shown).join(changed.select(F.col("uuid").alias("message_uuid")).distinct(), "message_uuid", "left_semi")
-    return of_contents(mart, "left_semi").unionByName(with_new_status(mart)), dim_messages(changed, staging_statuses(theirs))
+    taken = regrouped(mart).where("_regrouped").unionByName(with_new_status(mart))
+    return taken.select(*DIM_MESSAGE_COLUMNS), dim_messages(changed, staging_statuses(theirs))
 
 
 def restated_figures(spark: SparkSession, database: str, root: str, load_id: str, start, end) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plan shape: no Python in the core jobs, no whole-group windows on raw
 rows, filters reach the scan."""
 
-from msgpulse.plans import analytics, core
+from msgpulse.plans import analytics, core, jobs
 
 
 def plan(df):
@@ -41,3 +41,9 @@ def test_chains_are_found_without_sorting_texts(spark, sf0001):
 def test_repeats_are_found_without_grouping_by_texts(spark, sf0001):
     p = plan(core.staging_messages(spark, sf0001))
     assert "hashpartitioning(text_key#" in p and "hashpartitioning(content#" not in p
+
+
+def test_restated_figures_shuffle_no_texts_and_flag_messages_once(spark, sf0001):
+    p = plan(jobs.restated_figures(spark, sf0001))
+    assert not any("hashpartitioning" in line and "content#" in line for line in p.splitlines())
+    assert sum("Window [lag(inserted_at" in line for line in p.splitlines()) == 1
