@@ -97,11 +97,13 @@ def incremental_dim_refresh(spark: SparkSession, root: str, new_load_ids) -> Dat
     def of_contents(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(changed["content"], F.col("content").eqNullSafe(F.col("_key")), how)
 
-    flagged = of_contents(_stored(spark, root, "staging_messages"), "left_anti").select(*STAGING_MESSAGE_COLUMNS)
+    # Few messages have a new status: they are found first, so that only they are compared by their texts.
+    renewed = _stored(spark, root, "staging_messages").join(changed["uuid"], F.col("uuid") == F.col("_key"), "left_semi")
+    flagged = of_contents(renewed, "left_anti").select(*STAGING_MESSAGE_COLUMNS)
     append_table(_in_batch(staging_messages(of_contents(msgs, "left_semi"), tiebreak=STORED_TIEBREAK), batch),
                  _path(root, "marts/staging_messages"), ["batch"])
     regrouped = read_table(spark, _path(root, "marts/staging_messages")).where(F.col("batch") == batch).select(*STAGING_MESSAGE_COLUMNS)
-    affected = regrouped.unionByName(flagged.join(changed["uuid"], F.col("uuid") == F.col("_key"), "left_semi"))
+    affected = regrouped.unionByName(flagged)
     events = stats.join(affected.select(F.col("uuid").alias("message_uuid")).distinct(), "message_uuid", "left_semi")
     append_table(_in_batch(dim_messages(affected, staging_statuses(events)), batch), _path(root, "marts/dim_messages"), ["batch"])
     append_table(spark.createDataFrame([(batch,)], "batch string"), _path(root, "marts/batches"))
