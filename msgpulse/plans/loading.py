@@ -61,10 +61,14 @@ def _path(root: str, name: str) -> str:
 
 # Stored tables ------------------------------------------------------------
 
-def write_message_load(cleaned: DataFrame, root: str, load_id: str, buckets: int = MESSAGE_BUCKETS) -> None:
-    """Store one load of cleaned messages (replacing any earlier attempt of it)."""
+def write_message_load(cleaned: DataFrame, root: str, load_id: str, buckets: int = MESSAGE_BUCKETS,
+                       rebalance: bool = True) -> None:
+    """Store one load of cleaned messages (replacing any earlier attempt of it).
+
+    Without ``rebalance`` no message is shuffled, but each task writes a file for every bucket
+    it has rows of.  That suits loads that are soon replaced."""
     out = cleaned.withColumn("load_id", F.lit(load_id)).withColumn("content_bucket", hash_bucket("content", buckets))
-    replace_partitions(out, _path(root, "messages"), ["load_id", "content_bucket"])
+    replace_partitions(out, _path(root, "messages"), ["load_id", "content_bucket"], rebalance)
 
 
 def write_status_load(cleaned: DataFrame, root: str, load_id: str, buckets: int = STATUS_BUCKETS) -> None:

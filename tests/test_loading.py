@@ -189,3 +189,14 @@ def test_rows_of_one_partition_are_written_where_they_are(spark):
         write(rows, f"{path}/{write.__name__}", ["part"], rebalance=False)
         found = spark.read.parquet(f"{path}/{write.__name__}")
         assert len(found.inputFiles()) == 4 and found.count() == 8  # a shuffle would have merged them
+
+
+def test_load_written_without_a_shuffle_is_replaced_whole(spark):
+    root = _root()
+    raw = spark.range(0, 8, 1, 4).select(*[F.col("id") if c == "id" else F.lit("a").alias(c) for c in MESSAGE_COLUMNS])
+    cleaned = clean_messages(raw)
+    loading.write_message_load(cleaned.unionByName(cleaned), root, "one", rebalance=False)
+    stored = loading.stored_messages(spark, root)
+    assert len(stored.inputFiles()) == 8 and stored.count() == 16  # a shuffle would have merged the files
+    loading.write_message_load(cleaned, root, "one")
+    assert sorted(r.id for r in loading.stored_messages(spark, root).collect()) == list(range(8))
